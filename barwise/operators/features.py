@@ -85,6 +85,7 @@ INTERMEDIATE_NAMES = (
     "divergence",
     "ewm_12",
     "ewm_26",
+    "crossover",
     "mean_15",
     "sum_15",
     "min_15",
@@ -236,6 +237,19 @@ def _stage_windows(df: DataFrame, keys: Sequence[str], p: FeatureParams, want: s
     g, lo = F.col("_gain"), F.col("_loss")
     s = s.withColumn("rsi", F.lit(100.0) * safe_div(g, g + lo) - F.lit(50.0))
     s = s.withColumn("divergence", F.col("macd_line") - F.col("signal")).withColumn("macd", F.col("divergence"))
+    if "crossover" in want:
+        # Sign of the divergence, with |divergence| < 1e-12 |close| counted as 0 so that rounding
+        # noise on flat prices does not fire; the signal is the sign of its change from t-1.
+        div = F.col("divergence")
+        s = s.withColumn(
+            "_div_sign", F.when(F.abs(div) < F.lit(1e-12) * F.abs(close), F.lit(0.0)).otherwise(F.signum(div))
+        )
+        s = s.withColumn(
+            "crossover",
+            F.when(F.col(POS) < 2, F.lit(0)).otherwise(
+                F.signum(F.col("_div_sign") - F.lag("_div_sign", 1).over(w)).cast("int")
+            ),
+        )
     if not (want & NEEDS_ADX_CHAIN):
         return s
 
