@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from barwise.operators.features import FEATURE_NAMES, feature_frame, feature_table
 from barwise.operators.labels import chronological_split, forward_return
 from barwise.operators.models import LinearModel
-from barwise.operators.series import POS
+from barwise.operators.series import POS, row_index
+from barwise.session import materialize
 from barwise.sources.bars import clean_bars, raw_bar_lines
 from barwise.sources.tables import read_table
 
@@ -56,7 +57,7 @@ def labelled_rows(
     The complete rows are those with all 25 features present, so every preset
     labels the same rows.
     """
-    rows = complete_rows(spark, data_dir)
+    rows = materialize(row_index(complete_rows(spark, data_dir), out="u"))
     lab = forward_return(rows, horizon, pos="u", label="label")
     split = chronological_split(lab, ratio, pos="u")
     return split.select("symbol", "date_time", "u", "close", "label", "split", *[c for c in features if c != "close"])

@@ -31,6 +31,7 @@ from barwise.plans.common import clean, complete_rows, scored_linear
 from barwise.sources.bars import explore_bar_data as explore_lines
 from barwise.sources.bars import file_inventory as inventory
 from barwise.sources.bars import raw_bar_lines
+from barwise.session import materialize
 from barwise.sources.tables import read_table
 from barwise.sources.trades import dedupe_trades, read_trades
 
@@ -40,7 +41,7 @@ STORED_MODELS = ("lin_core13_h10", "lin_small8_h1")
 
 def forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward return in bps over 1, 5 and 10 complete rows, one row per (row, horizon)."""
-    rows = complete_rows(spark, data_dir)
+    rows = materialize(row_index(complete_rows(spark, data_dir), out="u"))
     return forward_returns_long(rows, (1, 5, 10)).select("symbol", "date_time", "horizon", "fwd_chg")
 
 
@@ -51,7 +52,7 @@ def forward_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_h1(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = complete_rows(spark, data_dir)
+    rows = materialize(row_index(complete_rows(spark, data_dir), out="u"))
     lab = forward_returns_long(rows, (1,))
     return split_rows(lab, 0.6, pos="u")
 
@@ -177,16 +178,17 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed symbol, clean bars and distinct trades outside its listing period.
 
-    The listing table holds one row per pair, so it is the broadcast side of both joins.
+    The listing table holds one row per pair; adaptive execution broadcasts it when
+    its measured size is below the broadcast threshold and shuffles otherwise.
     """
     listing = read_table(spark, data_dir, "symbols").select("symbol", "listed_at", "delisted_at")
 
     def outside(t):
         return (t < F.col("listed_at")) | (F.col("delisted_at").isNotNull() & (t >= F.col("delisted_at")))
 
-    bars = clean(spark, data_dir).join(F.broadcast(listing), "symbol").where(outside(F.col("date_time")))
+    bars = clean(spark, data_dir).join(listing, "symbol").where(outside(F.col("date_time")))
     bar_n = bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars_outside"))
-    trades = dedupe_trades(read_trades(spark, data_dir)).join(F.broadcast(listing), "symbol").where(outside(F.col("ts")))
+    trades = dedupe_trades(read_trades(spark, data_dir)).join(listing, "symbol").where(outside(F.col("ts")))
     trade_n = trades.groupBy("symbol").agg(F.count(F.lit(1)).alias("trades_outside"))
     return (
         listing.select("symbol")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -50,3 +50,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the checkpoint root."""
     return f"{checkpoint_root(spark)}/barwise/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return a frame that reads it back.
+
+    Used where a costly intermediate feeds several branches of one plan (a
+    self-join, a count joined back): every branch then reads the stored rows
+    instead of recomputing them, and the lineage is cut, so a lost executor
+    costs a re-read instead of a recompute from the raw files.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

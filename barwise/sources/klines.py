@@ -33,7 +33,7 @@ def read_kline_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epoch_ms_to_time(ms: Column) -> Column:
     """Epoch milliseconds to a zone-less UTC timestamp, independent of the session zone."""
-    return F.timestampadd("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
