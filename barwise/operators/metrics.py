@@ -8,6 +8,7 @@ through ``try_divide``, so a constant column gives null instead of an error.
 from __future__ import annotations
 
 import itertools
+import json
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -108,29 +109,57 @@ def return_histogram(df: DataFrame, value: str, keys: Sequence[str] = ("symbol",
 def correlation_matrix(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Absolute Pearson correlation of every ordered pair of ``columns``, per key, as long rows.
 
-    One aggregate computes the covariance of each unordered pair and the deviation
-    of each column (numerically stable merges); the matrix is mirrored and unpivoted
-    to (keys, feature_a, feature_b, abs_corr).
+    Rows where any of the columns is missing are left out. Two passes, the stable
+    textbook method: the first aggregate gives each key's column means, the second
+    sums the products of deviations from those means (plain sums, so map-side
+    partial aggregation and code generation apply). The packed sums of one key are
+    then unpacked through a literal array of (a, b, slot) triples, so the plan
+    holds a handful of expressions instead of one per pair. A column with zero
+    variance has null correlations.
+
+    Output: (keys, feature_a, feature_b, abs_corr) for all len(columns)**2 pairs.
     """
     keys = list(keys)
     cols = list(columns)
-    idx = {c: i for i, c in enumerate(cols)}
-    aggs = [F.stddev_samp(F.col(c)).alias(f"_sd{i}") for i, c in enumerate(cols)]
-    for a, b in itertools.combinations(cols, 2):
-        aggs.append(F.covar_samp(F.col(a), F.col(b)).alias(f"_cv{idx[a]}_{idx[b]}"))
-    moments = df.groupBy(*keys).agg(*aggs)
-    entries = []
-    for a in cols:
-        for b in cols:
-            i, j = idx[a], idx[b]
-            if i == j:
-                val = F.try_divide(F.col(f"_sd{i}") * F.col(f"_sd{i}"), F.col(f"_sd{i}") * F.col(f"_sd{i}"))
-            else:
-                lo_, hi_ = min(i, j), max(i, j)
-                val = F.try_divide(F.col(f"_cv{lo_}_{hi_}"), F.col(f"_sd{i}") * F.col(f"_sd{j}"))
-            entries.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.abs(val).alias("abs_corr")))
-    return moments.select(*keys, F.explode(F.array(*entries)).alias("_e")).select(
-        *keys, "_e.feature_a", "_e.feature_b", "_e.abs_corr"
+    k = len(cols)
+    rows = df.select(*keys, *cols).na.drop(how="any", subset=cols)
+    means = rows.groupBy(*keys).agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)])
+    if keys:
+        centred = rows.join(means, keys)
+        dev = [F.col(c) - F.col(f"_m{i}") for i, c in enumerate(cols)]
+    else:
+        # Without keys the means are one short row: k numbers become literals.
+        m = means.first()
+        dev = [F.col(c) - F.lit(m[f"_m{i}"]) for i, c in enumerate(cols)]
+        centred = rows
+    slots = [(i, j) for i in range(k) for j in range(i, k)]
+    slot_of = {ij: n for n, ij in enumerate(slots)}
+    sums = centred.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.array(*[F.sum(dev[i]) for i in range(k)]).alias("_s"),
+        F.array(*[F.sum(dev[i] * dev[j]) for i, j in slots]).alias("_p"),
+    )
+    triples = [[i, j, slot_of[(min(i, j), max(i, j))], slot_of[(i, i)], slot_of[(j, j)]] for i in range(k) for j in range(k)]
+    e = F.col("_e")
+    n = F.col("_n").cast("double")
+
+    def at(arr: str, idx: Column) -> Column:
+        return F.element_at(F.col(arr), idx + 1)
+
+    def co(slot: Column, i: Column, j: Column) -> Column:
+        return at("_p", slot) - at("_s", i) * at("_s", j) / n
+
+    cov = co(e[2], e[0], e[1])
+    var_a, var_b = co(e[3], e[0], e[0]), co(e[4], e[1], e[1])
+    corr = F.when((n > 1) & (var_a > 0) & (var_b > 0), cov / F.sqrt(var_a * var_b))
+    names = F.lit(cols)
+    # One string literal that the optimizer folds into a constant array.
+    table = F.from_json(F.lit(json.dumps(triples)), "array<array<int>>")
+    return sums.select(*keys, "_n", "_s", "_p", F.explode(table).alias("_e")).select(
+        *keys,
+        F.element_at(names, e[0] + 1).alias("feature_a"),
+        F.element_at(names, e[1] + 1).alias("feature_b"),
+        F.when(corr.isNotNull(), F.least(F.abs(corr), F.lit(1.0))).alias("abs_corr"),
     )
 
 
