@@ -96,10 +96,14 @@ INTERMEDIATE_NAMES = (
     "min_60",
     "max_60",
     "std_60",
+    "obv_step",
+    "dx_seeded",
+    "adx_unmasked",
+    "dx_seen",
 )
 
-NEEDS_CARRY = {"obv", "adx", "ewm_dx"}
-NEEDS_ADX_CHAIN = {"adx", "ewm_dx", "plus_di", "minus_di", "dx"}
+NEEDS_CARRY = {"obv", "adx", "ewm_dx", "dx_seen"}
+NEEDS_ADX_CHAIN = {"adx", "ewm_dx", "plus_di", "minus_di", "dx", "dx_seeded", "adx_unmasked", "dx_seen"}
 
 
 @dataclass(frozen=True)
@@ -215,7 +219,7 @@ def _stage_windows(df: DataFrame, keys: Sequence[str], p: FeatureParams, want: s
         F.greatest(high - low, high - pc, low - pc).alias("true_range"),
         (F.col("ewm_12") - F.col("ewm_26")).alias("macd_line"),
     )
-    s = s.withColumn("_obv_vol", volume * F.signum(F.col("close_pct")))
+    s = s.withColumn("_obv_vol", volume * F.signum(F.col("close_pct"))).withColumn("obv_step", F.col("_obv_vol"))
 
     # Window stage 2: statistics of the one-row changes, slow oscillator, signal line, directional sums.
     r = F.col("close_pct")
@@ -276,7 +280,9 @@ def _stage_windows(df: DataFrame, keys: Sequence[str], p: FeatureParams, want: s
     whole = w.rowsBetween(UNBOUNDED_PRECEDING, UNBOUNDED_FOLLOWING)
     s = s.withColumn("_seed", F.avg(F.when(seed_rows, F.col("dx"))).over(whole))
     s = s.withColumn("_dx_seeded", F.when(seed_rows, F.col("_seed")).otherwise(F.col("dx")))
+    s = s.withColumn("dx_seeded", F.col("_dx_seeded"))
     s = ewm_recursive(s, "_dx_seeded", 1.0 / n, w, bl, "_adx_raw")
+    s = s.withColumn("adx_unmasked", F.col("_adx_raw"))
     s = s.withColumn(
         "_dx_run", F.count(F.when(~F.col(HALO), F.col("_dx_seeded"))).over(running(w))
     )
@@ -317,6 +323,7 @@ def feature_frame(
         own = own.withColumn("obv", F.when(F.col("_obv_vol").isNotNull(), F.col("_obv_vol_before") + F.col("_obv_run")))
         if want & NEEDS_ADX_CHAIN:
             seen = F.col("_dx_cnt_before") + F.col("_dx_run")
+            own = own.withColumn("dx_seen", seen)
             own = own.withColumn("ewm_dx", F.when(seen >= p.adx_min_periods, F.col("_adx_raw")))
             own = own.withColumn("adx", F.col("ewm_dx"))
 

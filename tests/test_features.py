@@ -24,8 +24,9 @@ from barwise.plans.common import clean
 # Small blocks so that the test series cross several block boundaries.
 SMALL_BLOCKS = FeatureParams(blocking=Blocking(block_rows=1100, halo_rows=1024))
 ALL_NAMES = list(FEATURE_NAMES) + list(INTERMEDIATE_NAMES)
-# The crossover signal has its own test below; every other name has a serial version.
-SERIAL_NAMES = [n for n in ALL_NAMES if n != "crossover"]
+# The crossover signal has its own test below and the running-total parts are checked
+# through obv and adx; every other name has a serial version.
+SERIAL_NAMES = [n for n in ALL_NAMES if n not in ("crossover", "obv_step", "dx_seeded", "adx_unmasked", "dx_seen")]
 
 
 def _compare_with_serial(pdf, names):
