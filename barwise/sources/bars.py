@@ -238,3 +238,7 @@ def select_range(bars: DataFrame, symbol: str, start_date=None, end_date=None) -
     end = F.lit(end_date).cast("date") if end_date is not None else F.col("_last")
     start = F.lit(start_date).cast("date") if start_date is not None else F.date_sub(end, 180)
     return one.join(F.broadcast(bounds), "symbol").where(d.between(start, end)).drop("_last")
+
+
+# Raw bar lines that traded, in SQL over the ``minute_bars`` table.
+TRADED_LINES_SQL = "select * from minute_bars where volume > 0"

@@ -54,3 +54,19 @@ def bars_from_trades(trades: DataFrame, interval: str = "1 minute") -> DataFrame
         F.sum("qty").alias("volume"),
         F.count(F.lit(1)).alias("n_trades"),
     )
+
+
+# OHLCV bars of distinct trades per symbol and interval, in SQL over the ``trades``
+# table; ``{unit}`` is ``minute`` or ``hour``.
+TRADE_BARS_SQL = """
+with distinct_trades as (
+  select symbol, trade_id, min(ts) as ts, min(price) as price, min(qty) as qty
+  from trades group by symbol, trade_id
+)
+select symbol, date_trunc('{unit}', ts) as date_time,
+  first(price order by ts, trade_id) as open, max(price) as high, min(price) as low,
+  last(price order by ts, trade_id) as close, sum(qty) as volume, count(*) as n_trades
+from distinct_trades group by symbol, date_trunc('{unit}', ts)
+"""
+MINUTE_BARS_FROM_TRADES_SQL = TRADE_BARS_SQL.format(unit="minute")
+HOURLY_BARS_FROM_TRADES_SQL = TRADE_BARS_SQL.format(unit="hour")
