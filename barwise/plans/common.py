@@ -49,15 +49,30 @@ def preset_features(spark: SparkSession, data_dir: str, preset: str) -> list[str
     return [r["feature"] for r in rows]
 
 
+def indexed_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete all-feature rows with their position ``u`` among complete rows, stored once.
+
+    Labels, splits and every experiment start from these rows; storing them lets
+    all of those plans read them instead of recomputing the feature pass.
+    """
+    return materialize(row_index(complete_rows(spark, data_dir), out="u"))
+
+
 def labelled_rows(
-    spark: SparkSession, data_dir: str, horizon: int, features: Sequence[str] = FEATURE_NAMES, ratio: float = 0.6
+    spark: SparkSession,
+    data_dir: str,
+    horizon: int,
+    features: Sequence[str] = FEATURE_NAMES,
+    ratio: float = 0.6,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Complete all-feature rows with the forward return ``label`` over ``horizon`` rows and the split.
 
     The complete rows are those with all 25 features present, so every preset
-    labels the same rows.
+    labels the same rows. ``base`` is the result of ``indexed_complete_rows`` when
+    the caller already has it.
     """
-    rows = materialize(row_index(complete_rows(spark, data_dir), out="u"))
+    rows = base if base is not None else indexed_complete_rows(spark, data_dir)
     lab = forward_return(rows, horizon, pos="u", label="label")
     split = chronological_split(lab, ratio, pos="u")
     return split.select("symbol", "date_time", "u", "close", "label", "split", *[c for c in features if c != "close"])
