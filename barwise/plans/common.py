@@ -24,14 +24,24 @@ def clean(spark: SparkSession, data_dir: str, traded_only: bool = True) -> DataF
     return clean_bars(raw_bar_lines(spark, data_dir), traded_only=traded_only)
 
 
+def indexed_bars(spark: SparkSession, data_dir: str, traded_only: bool = True) -> DataFrame:
+    """Clean bars with their series position ``t``, stored once in the checkpoint folder.
+
+    The feature pass reads its input in two branches (the blocked windows and the
+    per-block running totals); reading stored bars spares both branches the
+    de-duplication and the numbering of the raw lines.
+    """
+    return materialize(row_index(clean(spark, data_dir, traded_only)))
+
+
 def features_of(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
     """Every clean bar with ``t`` and the named features (nulls kept)."""
-    return feature_frame(clean(spark, data_dir), names)
+    return feature_frame(indexed_bars(spark, data_dir), names)
 
 
 def complete_rows(spark: SparkSession, data_dir: str, names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
     """Clean bars whose requested features are all present."""
-    return feature_table(clean(spark, data_dir), names)
+    return feature_table(indexed_bars(spark, data_dir), names)
 
 
 def preset_features(spark: SparkSession, data_dir: str, preset: str) -> list[str]:

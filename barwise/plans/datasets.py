@@ -27,7 +27,7 @@ from barwise.operators.metrics import (
     series_span as span,
 )
 from barwise.operators.series import row_index
-from barwise.plans.common import clean, complete_rows, scored_linear
+from barwise.plans.common import clean, complete_rows, indexed_bars, scored_linear
 from barwise.sources.bars import explore_bar_data as explore_lines
 from barwise.sources.bars import file_inventory as inventory
 from barwise.sources.bars import raw_bar_lines
@@ -157,7 +157,7 @@ def macd_crossover_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     (symbol, block)), a position join for the three look-ahead closes, and one
     partial-plus-final aggregate per (symbol, horizon).
     """
-    bars = clean(spark, data_dir, traded_only=False)
+    bars = indexed_bars(spark, data_dir, traded_only=False)
     sig = feature_frame(bars, ["crossover"])
     lab = direction_labels(sig, (1, 10, 60), prefix="y_")
     return signal_metrics(lab, "crossover", {1: "y_1", 10: "y_10", 60: "y_60"}).select(

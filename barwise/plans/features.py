@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from barwise.operators.features import FEATURE_NAMES, add_features, drop_incomplete
 from barwise.operators.labels import candle_direction
 from barwise.operators.series import row_index as index_rows
-from barwise.plans.common import BAR_OUT, clean, complete_rows, features_of, preset_features
+from barwise.plans.common import BAR_OUT, clean, complete_rows, features_of, indexed_bars, preset_features
+from barwise.session import new_run_dir
 from barwise.sources.bars import filter_traded as keep_traded
 from barwise.sources.bars import quarantine_bad_bars as judge_lines
 from barwise.sources.bars import raw_bar_lines, read_bars as type_lines, require_ohlcv as check_ohlcv
@@ -112,22 +113,30 @@ def macd_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
     return _select(spark, data_dir, {"signal": "crossover"})
 
 
-def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 25 features per symbol over clean bars, incomplete rows dropped."""
-    return complete_rows(spark, data_dir).select(*BAR_OUT, *FEATURE_NAMES)
+def build_feature_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """All 25 features per symbol over clean bars, incomplete rows dropped, written and read back.
+
+    The table is written below the checkpoint folder unless ``out_path`` is given,
+    sorted by (symbol, date_time) inside each file so that readers of one symbol
+    or time range skip row groups by their min/max statistics.
+    """
+    path = out_path or f"{new_run_dir(spark, 'build_feature_table')}/features"
+    table = complete_rows(spark, data_dir).select(*BAR_OUT, *FEATURE_NAMES)
+    table.sortWithinPartitions("symbol", "date_time").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def add_small8_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The small8 preset, requested with a repeat of its first name, added to every clean bar."""
     names = preset_features(spark, data_dir, "small8")
-    bars = clean(spark, data_dir).select(*BAR_OUT)
+    bars = indexed_bars(spark, data_dir).select(*BAR_OUT, "t")
     return add_features(bars, [*names, names[0]])
 
 
 def drop_incomplete_core13(spark: SparkSession, data_dir: str) -> DataFrame:
     """core13 features added to every clean bar, then rows with any null dropped."""
     names = preset_features(spark, data_dir, "core13")
-    bars = clean(spark, data_dir).select(*BAR_OUT)
+    bars = indexed_bars(spark, data_dir).select(*BAR_OUT, "t")
     return drop_incomplete(add_features(bars, names))
 
 
