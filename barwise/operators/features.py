@@ -35,6 +35,7 @@ from barwise.operators.series import (
     full,
     row_index,
     running,
+    running_count,
     span_decay,
 )
 from barwise.sources.bars import require_ohlcv
@@ -158,6 +159,10 @@ def _stage_windows(df: DataFrame, keys: Sequence[str], p: FeatureParams, want: s
     w = block_window(keys)
     close, high, low, volume = (F.col(c) for c in ("close", "high", "low", "volume"))
 
+    # Running counts of the bar columns, for the presence checks of the rolling windows.
+    df = df.select("*", *[running_count(F.col(c), w).alias(f"_rc_{c}") for c in ("close", "high", "low", "volume")])
+    rc = {c: F.col(f"_rc_{c}") for c in ("close", "high", "low", "volume")}
+
     # Window stage 1: lags, rolling extremes and moments of the bar columns, fast EWMs.
     s = df.select(
         "*",
@@ -167,24 +172,24 @@ def _stage_windows(df: DataFrame, keys: Sequence[str], p: FeatureParams, want: s
         F.lag(volume, 1).over(w).alias("_pv"),
         F.lag(close, 15).over(w).alias("_c15"),
         F.lag(close, 60).over(w).alias("_c60"),
-        full(high, 15, F.max, w).alias("_hmax15"),
-        full(low, 15, F.min, w).alias("_lmin15"),
-        full(high, 60, F.max, w).alias("_hmax60"),
-        full(low, 60, F.min, w).alias("_lmin60"),
-        full(close, 15, F.avg, w).alias("mean_15"),
-        full(close, 15, F.sum, w).alias("sum_15"),
-        full(close, 15, F.min, w).alias("min_15"),
-        full(close, 15, F.max, w).alias("max_15"),
-        full(close, 15, F.stddev_samp, w).alias("std_15"),
-        full(close, 60, F.avg, w).alias("mean_60"),
-        full(close, 60, F.sum, w).alias("sum_60"),
-        full(close, 60, F.min, w).alias("min_60"),
-        full(close, 60, F.max, w).alias("max_60"),
-        full(close, 60, F.stddev_samp, w).alias("std_60"),
-        full(volume, 15, F.avg, w).alias("_vmean15"),
-        full(volume, 15, F.stddev_samp, w).alias("_vstd15"),
-        full(volume, 60, F.avg, w).alias("_vmean60"),
-        full(volume, 60, F.stddev_samp, w).alias("_vstd60"),
+        full(high, 15, F.max, w, rc["high"]).alias("_hmax15"),
+        full(low, 15, F.min, w, rc["low"]).alias("_lmin15"),
+        full(high, 60, F.max, w, rc["high"]).alias("_hmax60"),
+        full(low, 60, F.min, w, rc["low"]).alias("_lmin60"),
+        full(close, 15, F.avg, w, rc["close"]).alias("mean_15"),
+        full(close, 15, F.sum, w, rc["close"]).alias("sum_15"),
+        full(close, 15, F.min, w, rc["close"]).alias("min_15"),
+        full(close, 15, F.max, w, rc["close"]).alias("max_15"),
+        full(close, 15, F.stddev_samp, w, rc["close"]).alias("std_15"),
+        full(close, 60, F.avg, w, rc["close"]).alias("mean_60"),
+        full(close, 60, F.sum, w, rc["close"]).alias("sum_60"),
+        full(close, 60, F.min, w, rc["close"]).alias("min_60"),
+        full(close, 60, F.max, w, rc["close"]).alias("max_60"),
+        full(close, 60, F.stddev_samp, w, rc["close"]).alias("std_60"),
+        full(volume, 15, F.avg, w, rc["volume"]).alias("_vmean15"),
+        full(volume, 15, F.stddev_samp, w, rc["volume"]).alias("_vstd15"),
+        full(volume, 60, F.avg, w, rc["volume"]).alias("_vmean60"),
+        full(volume, 60, F.stddev_samp, w, rc["volume"]).alias("_vstd60"),
         ewm_adjusted(close, span_decay(p.macd_fast), w, bl).alias("ewm_12"),
         ewm_adjusted(close, span_decay(p.macd_slow), w, bl).alias("ewm_26"),
     )
@@ -221,20 +226,24 @@ def _stage_windows(df: DataFrame, keys: Sequence[str], p: FeatureParams, want: s
     )
     s = s.withColumn("_obv_vol", volume * F.signum(F.col("close_pct"))).withColumn("obv_step", F.col("_obv_vol"))
 
+    changed = ("close_pct", "volume_chg", "fso", "true_range", "plus_dm", "minus_dm")
+    s = s.select("*", *[running_count(F.col(c), w).alias(f"_rc_{c}") for c in changed])
+    rc = {c: F.col(f"_rc_{c}") for c in changed}
+
     # Window stage 2: statistics of the one-row changes, slow oscillator, signal line, directional sums.
     r = F.col("close_pct")
     n = p.adx_period
     s = s.select(
         "*",
-        full(r, 15, F.stddev_samp, w).alias("15m_chg_std"),
-        full(r, 60, F.stddev_samp, w).alias("60m_chg_std"),
-        full(clip_below_zero(r), 15, F.avg, w).alias("_gain"),
-        full(clip_below_zero(-r), 15, F.avg, w).alias("_loss"),
-        full(F.col("volume_chg"), 5, F.avg, w).alias("5m_smoothed_volume_chg"),
-        full(F.col("fso"), 3, F.avg, w).alias("sso"),
-        full(F.col("true_range"), n, F.sum, w).alias("_s_tr"),
-        full(F.col("plus_dm"), n, F.sum, w).alias("_s_pdm"),
-        full(F.col("minus_dm"), n, F.sum, w).alias("_s_mdm"),
+        full(r, 15, F.stddev_samp, w, rc["close_pct"]).alias("15m_chg_std"),
+        full(r, 60, F.stddev_samp, w, rc["close_pct"]).alias("60m_chg_std"),
+        full(clip_below_zero(r), 15, F.avg, w, rc["close_pct"]).alias("_gain"),
+        full(clip_below_zero(-r), 15, F.avg, w, rc["close_pct"]).alias("_loss"),
+        full(F.col("volume_chg"), 5, F.avg, w, rc["volume_chg"]).alias("5m_smoothed_volume_chg"),
+        full(F.col("fso"), 3, F.avg, w, rc["fso"]).alias("sso"),
+        full(F.col("true_range"), n, F.sum, w, rc["true_range"]).alias("_s_tr"),
+        full(F.col("plus_dm"), n, F.sum, w, rc["plus_dm"]).alias("_s_pdm"),
+        full(F.col("minus_dm"), n, F.sum, w, rc["minus_dm"]).alias("_s_mdm"),
         ewm_adjusted(F.col("macd_line"), span_decay(p.macd_signal), w, bl).alias("signal"),
         F.sum(F.when(~F.col(HALO), F.col("_obv_vol"))).over(running(w)).alias("_obv_run"),
     )

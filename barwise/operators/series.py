@@ -144,10 +144,25 @@ def last_rows(w: WindowSpec, n: int) -> WindowSpec:
     return w.rowsBetween(-(n - 1), CURRENT)
 
 
-def full(x: Column, n: int, agg: Callable[[Column], Column], w: WindowSpec) -> Column:
-    """``agg`` over the last ``n`` rows, null unless all ``n`` values are present."""
+def running_count(x: Column, w: WindowSpec) -> Column:
+    """Count of present values of ``x`` from the first row of the window to the current row."""
+    return F.count(x).over(running(w))
+
+
+def full(x: Column, n: int, agg: Callable[[Column], Column], w: WindowSpec, present: Column | None = None) -> Column:
+    """``agg`` over the last ``n`` rows, null unless all ``n`` values are present.
+
+    ``present`` is the ``running_count`` of ``x`` from an earlier stage. With it the
+    count of the last ``n`` rows is a difference of two running counts, one row
+    each, instead of a sliding count that Spark re-aggregates over the frame for
+    every row; the result is the same.
+    """
     frame = last_rows(w, n)
-    return F.when(F.count(x).over(frame) == n, agg(x).over(frame))
+    if present is None:
+        count = F.count(x).over(frame)
+    else:
+        count = present - F.coalesce(F.lag(present, n).over(w), F.lit(0))
+    return F.when(count == n, agg(x).over(frame))
 
 
 def shift(x: Column, n: int, w: WindowSpec) -> Column:
