@@ -12,7 +12,7 @@ from barwise.plans.common import BAR_OUT, clean, complete_rows, features_of, ind
 from barwise.session import new_run_dir
 from barwise.sources.bars import filter_traded as keep_traded
 from barwise.sources.bars import quarantine_bad_bars as judge_lines
-from barwise.sources.bars import raw_bar_lines, read_bars as type_lines, require_ohlcv as check_ohlcv
+from barwise.sources.bars import clean_bars, raw_bar_lines, read_bars as type_lines, require_ohlcv as check_ohlcv
 from barwise.sources.bars import parse_time, select_range as bars_in_range
 
 
@@ -199,4 +199,8 @@ def select_range(spark: SparkSession, data_dir: str, symbol: str | None = None,
         if top is None:
             return bars.select(*BAR_OUT).limit(0)
         symbol = top["symbol"]
-    return bars_in_range(bars, symbol, start_date, end_date).select(*BAR_OUT)
+    # The symbol comes from the file name, so filter the file name first: a prefix
+    # test the Parquet scan evaluates, keeping every file of the symbol and few others.
+    file = F.col("source_file")
+    lines = raw_bar_lines(spark, data_dir).where(file.startswith(f"{symbol}_") | file.contains(f"/{symbol}_"))
+    return bars_in_range(clean_bars(lines), symbol, start_date, end_date).select(*BAR_OUT)

@@ -111,3 +111,18 @@ def test_normalize_klines_merges_overlaps_and_counts_bad_pages(spark):
         (dt.datetime(2021, 5, 1, 0, 2), 1.7),
     ]
     assert bad.first().bad_pages == 1
+
+
+def test_select_range_equals_filtered_clean_bars(spark, small_dir):
+    from barwise.plans.common import clean
+    from barwise.plans.features import select_range
+
+    all_bars = clean(spark, small_dir).toPandas()
+    for sym in sorted(all_bars["symbol"].unique()):
+        got = select_range(spark, small_dir, sym, "2024-01-01", "2024-12-31").orderBy("date_time").toPandas()
+        exp = all_bars[(all_bars.symbol == sym) & (all_bars.date_time.dt.year == 2024)].sort_values("date_time")
+        assert list(got["date_time"]) == list(exp["date_time"]), sym
+        last = exp["date_time"].max().normalize()
+        recent = select_range(spark, small_dir, sym).toPandas()
+        assert recent["date_time"].min() >= last - pd.Timedelta(days=180)
+        assert len(recent) == int((exp["date_time"] >= last - pd.Timedelta(days=180)).sum())
