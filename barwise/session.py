@@ -50,12 +50,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and return a frame that reads it back.
+    """Write ``df`` as Parquet below the checkpoint folder and return a frame that reads it back.
 
     Used where a costly intermediate feeds several branches of one plan (a
-    self-join, a count joined back): every branch then reads the stored rows
-    instead of recomputing them, and the lineage is cut, so a lost executor
-    costs a re-read instead of a recompute from the raw files.
+    self-join, a count joined back): every branch then reads only the stored
+    columns and rows it needs, and the lineage is cut, so a lost executor costs
+    a re-read instead of a recompute from the raw files.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, "tables")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
