@@ -103,8 +103,9 @@ def revealing_terms(docs: DataFrame, spans: DataFrame) -> DataFrame:
     beside = materialize(beside.where(F.col("contexts") >= MIN_CONTEXTS))
     wanted = materialize(beside.select("term").distinct())
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    in_docs = docs.select(F.explode(F.array_distinct(words(F.col("text")))).alias("term")).join(wanted, "term")
-    in_docs = in_docs.groupBy("term").agg(F.count("*").alias("with_term"))
+    # Counted before the join, which then sees each term once however common it is.
+    in_docs = docs.select(F.explode(F.array_distinct(words(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    in_docs = materialize(in_docs.join(wanted, "term"))
     total = docs.select("doc_id").count()
     known = -F.log(F.col("with_value") / total)
     shared = F.log(F.col("both") * total / (F.col("with_value") * F.col("with_term")))
