@@ -103,7 +103,7 @@ INTERMEDIATE_NAMES = (
     "dx_seen",
 )
 
-NEEDS_CARRY = {"obv", "adx", "ewm_dx", "dx_seen"}
+NEEDS_CARRY = {"obv", "adx", "ewm_dx", "dx_seen", "adx_unmasked"}
 NEEDS_ADX_CHAIN = {"adx", "ewm_dx", "plus_di", "minus_di", "dx", "dx_seeded", "adx_unmasked", "dx_seen"}
 
 
@@ -291,10 +291,10 @@ def _stage_windows(df: DataFrame, keys: Sequence[str], p: FeatureParams, want: s
     s = s.withColumn("_dx_seeded", F.when(seed_rows, F.col("_seed")).otherwise(F.col("dx")))
     s = s.withColumn("dx_seeded", F.col("_dx_seeded"))
     s = ewm_recursive(s, "_dx_seeded", 1.0 / n, w, bl, "_adx_raw")
-    s = s.withColumn("adx_unmasked", F.col("_adx_raw"))
-    s = s.withColumn(
-        "_dx_run", F.count(F.when(~F.col(HALO), F.col("_dx_seeded"))).over(running(w))
-    )
+    own_count = lambda x: F.count(F.when(~F.col(HALO), F.col(x))).over(running(w))
+    s = s.withColumn("_dx_run", own_count("_dx_seeded"))
+    if "ewm_dx" in want:
+        s = ewm_recursive(s, "dx", 1.0 / n, w, bl, "_ewm_raw").withColumn("_plain_run", own_count("dx"))
     return s
 
 
@@ -327,14 +327,22 @@ def feature_frame(
         totals = {"_obv_vol": F.col("_obv_vol")}
         if want & NEEDS_ADX_CHAIN:
             totals["_dx_cnt"] = F.col("_dx_seeded").isNotNull().cast("bigint")
-        carried = carry_block_totals(staged, keys, totals)
+        # A mean over a run without values longer than the look-back repeats the last one from before it.
+        latest = {"_adx_raw": F.col("_adx_raw")} if want & NEEDS_ADX_CHAIN else {}
+        if "ewm_dx" in want:
+            totals["_plain_cnt"] = F.col("dx").isNotNull().cast("bigint")
+            latest["_ewm_raw"] = F.col("_ewm_raw")
+        carried = carry_block_totals(staged, keys, totals, latest=latest)
         own = own.join(carried, [*keys, BLOCK])
         own = own.withColumn("obv", F.when(F.col("_obv_vol").isNotNull(), F.col("_obv_vol_before") + F.col("_obv_run")))
         if want & NEEDS_ADX_CHAIN:
             seen = F.col("_dx_cnt_before") + F.col("_dx_run")
             own = own.withColumn("dx_seen", seen)
-            own = own.withColumn("ewm_dx", F.when(seen >= p.adx_min_periods, F.col("_adx_raw")))
-            own = own.withColumn("adx", F.col("ewm_dx"))
+            own = own.withColumn("adx_unmasked", F.coalesce("_adx_raw", "_adx_raw_before"))
+            own = own.withColumn("adx", F.when(seen >= p.adx_min_periods, F.col("adx_unmasked")))
+        if "ewm_dx" in want:
+            plain = F.col("_plain_cnt_before") + F.col("_plain_run") >= p.adx_min_periods
+            own = own.withColumn("ewm_dx", F.when(plain, F.coalesce("_ewm_raw", "_ewm_raw_before")))
 
     catalogue = [n for n in names if n not in _CUSTOM]
     out = own.select(*base_cols, POS, *catalogue)

@@ -136,7 +136,8 @@ def score_with_coefficients(
     pred = F.col("_b0")
     for j, f in enumerate(features):
         pred = pred + F.col("_b")[j] * F.col(f)
-    return df.join(wide, keys).withColumn(out, pred).drop("_b0", "_b")
+    # Groups without a fitted model keep their rows, with a null prediction.
+    return df.join(wide, keys, "left").withColumn(out, pred).drop("_b0", "_b")
 
 
 # ---------------------------------------------------------------- stored linear models
@@ -312,18 +313,20 @@ def fit_dense_network(
     label: str,
     hidden: Sequence[int] = (8, 6),
     epochs: int = 100,
-    steps_per_epoch: int = 4,
+    batch_size: int = 64,
     learning_rate: float = 0.001,
     dropout: float = 0.15,
     activation: str | None = None,
     seed: int = 1,
     row_id: Sequence[str] = ("symbol", "date_time"),
 ) -> DenseNetwork:
-    """Train a dense network for mean squared error with Adam, in large distributed batches.
+    """Train a dense network for mean squared error with Adam, in batches of ``batch_size`` rows.
 
-    Rows are assigned to ``steps_per_epoch`` batches by a hash of ``row_id`` and the
-    epoch, so batches differ per epoch yet are reproducible; dropout masks are
-    seeded from the same hash. The loss is the per-row squared error.
+    In each epoch every partition starts from the shared weights and steps through its own
+    rows; the weights and Adam moments then become averages over partitions, weighted by
+    rows. That is one Spark job per epoch, however many batches there are. The order of
+    rows and the dropout masks come from a hash of ``row_id``, epoch and layer. The loss
+    is the mean squared error as seen in training.
     """
     features = list(features)
     dims = [len(features), *hidden, 1]
@@ -333,84 +336,78 @@ def fit_dense_network(
     std[~np.isfinite(std) | (std == 0)] = 1.0
     rng = np.random.default_rng(seed)
     params = _flatten(_init_layers(dims, rng))
-    m_t, v_t = np.zeros_like(params), np.zeros_like(params)
-    b1, b2, eps = 0.9, 0.999, 1e-8
+    state = np.concatenate([params, np.zeros(2 * len(params))])
     data = train.select(
         F.xxhash64(*row_id).alias("_h"), F.col(label).cast("double").alias("_y"), *[F.col(f).cast("double") for f in features]
     )
     history: list[tuple[int, float]] = []
-    step = 0
+    steps = 0.0
     for epoch in range(epochs):
-        loss_sum, n_sum = 0.0, 0
-        for s in range(steps_per_epoch):
-            grad, loss, n = _gradient(data, params, dims, features, mean, std, dropout, epoch, s, steps_per_epoch, activation)
-            if n == 0:
-                continue
-            step += 1
-            g = grad / n
-            m_t = b1 * m_t + (1 - b1) * g
-            v_t = b2 * v_t + (1 - b2) * g * g
-            mh = m_t / (1 - b1**step)
-            vh = v_t / (1 - b2**step)
-            params = params - learning_rate * mh / (np.sqrt(vh) + eps)
-            loss_sum += loss
-            n_sum += n
-        history.append((epoch, loss_sum / n_sum if n_sum else float("nan")))
-    return DenseNetwork(features, _unflatten(params, dims), mean, std, activation, history)
-
-
-def _gradient(data, params, dims, features, mean, std, dropout, epoch, step, steps, activation):
-    """One distributed pass over a batch: summed gradient, summed loss and row count."""
-    vec = params.copy()
+        sums = _epoch(data, state, steps, dims, features, mean, std, dropout, epoch, batch_size, learning_rate, activation)
+        if not sums[-1]:
+            break
+        state, steps = sums[:-3] / sums[-1], steps + sums[-3] / sums[-1]
+        history.append((epoch, sums[-2] / sums[-1]))
+    return DenseNetwork(features, _unflatten(state[: len(params)], dims), mean, std, activation, history)
+
+
+def _uniform(row_hash: np.ndarray, width: int, salt: int) -> np.ndarray:
+    """Numbers in [0, 1) for each row and unit, fixed by the row's hash and the salt."""
+    x = row_hash[:, None] + np.arange(1 + salt * 1024, 1 + salt * 1024 + width, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) / float(2**53)
+
+
+def _loss_gradient(layers, x, y, row_hash, dropout, epoch, activation) -> tuple[np.ndarray, float]:
+    """Gradient of the mean squared error over one batch, and the sum of squared errors."""
+    acts, masks = [x], []
+    for li, (w, b) in enumerate(layers):
+        z = acts[-1] @ w + b
+        if li < len(layers) - 1:
+            mask = (_uniform(row_hash, z.shape[1], epoch * len(layers) + li) >= dropout) / (1.0 - dropout)
+            if activation == "relu":
+                mask = mask * (z > 0)
+            masks.append(mask)
+            z = z * mask
+        acts.append(z)
+    err = acts[-1][:, 0] - y
+    delta = (2.0 * err / len(y))[:, None]
+    grads = []
+    for li in range(len(layers) - 1, -1, -1):
+        grads.append((acts[li].T @ delta, delta.sum(axis=0)))
+        if li > 0:
+            delta = (delta @ layers[li][0].T) * masks[li - 1]
+    return _flatten(reversed(grads)), float(np.sum(err**2))
+
+
+def _epoch(data, state, steps, dims, features, mean, std, dropout, epoch, batch_size, learning_rate, activation) -> np.ndarray:
+    """Sums over partitions, weighted by rows: weights, both Adam moments, steps; then loss and rows."""
+    size = len(state) // 3
+    b1, b2, eps = 0.9, 0.999, 1e-8
 
     def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        layers = _unflatten(vec, dims)
-        g_total = np.zeros_like(vec)
-        loss, n = 0.0, 0
+        params, m, v = (state[i * size : (i + 1) * size].copy() for i in range(3))
+        step, loss, n = steps, 0.0, 0
         for pdf in batches:
             h = pdf["_h"].to_numpy().astype(np.uint64)
-            mix = (h ^ np.uint64((epoch * 0x9E3779B97F4A7C15) & 0xFFFFFFFFFFFFFFFF)) * np.uint64(0xBF58476D1CE4E5B9)
-            sel = (mix >> np.uint64(40)) % np.uint64(steps) == np.uint64(step)
-            if not sel.any():
-                continue
-            x = (pdf.loc[sel, features].to_numpy(dtype=float) - mean) / std
-            y = pdf.loc[sel, "_y"].to_numpy(dtype=float)
-            seeds = mix[sel]
-            acts, masks = [x], []
-            a = x
-            for li, (w, b) in enumerate(layers):
-                z = a @ w + b
-                if li < len(layers) - 1:
-                    if activation == "relu":
-                        z = np.maximum(z, 0.0)
-                    if dropout > 0:
-                        r = np.random.default_rng(int(seeds[0] % np.uint64(2**32)) + li).random(z.shape)
-                        mask = (r >= dropout) / (1.0 - dropout)
-                        z = z * mask
-                    else:
-                        mask = np.ones_like(z)
-                    masks.append(mask)
-                acts.append(z)
-                a = z
-            pred = a[:, 0]
-            err = pred - y
-            loss += float(np.sum(err**2))
+            order = np.argsort(_uniform(h, 1, 1_000_000 + epoch)[:, 0])
+            x = ((pdf[features].to_numpy(dtype=float) - mean) / std)[order]
+            y, h = pdf["_y"].to_numpy(dtype=float)[order], h[order]
+            for i in range(0, len(y), batch_size):
+                rows = slice(i, i + batch_size)
+                g, err = _loss_gradient(_unflatten(params, dims), x[rows], y[rows], h[rows], dropout, epoch, activation)
+                step += 1
+                m, v = b1 * m + (1 - b1) * g, b2 * v + (1 - b2) * g * g
+                params = params - learning_rate * (m / (1 - b1**step)) / (np.sqrt(v / (1 - b2**step)) + eps)
+                loss += err
             n += len(y)
-            delta = (2.0 * err)[:, None]
-            grads = []
-            for li in range(len(layers) - 1, -1, -1):
-                w, _ = layers[li]
-                a_in = acts[li]
-                grads.append((a_in.T @ delta, delta.sum(axis=0)))
-                if li > 0:
-                    delta = (delta @ w.T) * masks[li - 1]
-                    if activation == "relu":
-                        delta = delta * (acts[li] > 0)
-            grads.reverse()
-            g_total += _flatten(grads)
-        yield pd.DataFrame({"g": [g_total.tolist()], "loss": [loss], "n": [n]})
-
-    schema = "g array<double>, loss double, n bigint"
-    rows = data.mapInPandas(part, schema).collect()
-    grad = np.sum([np.array(r["g"]) for r in rows], axis=0) if rows else np.zeros_like(vec)
-    return grad, float(sum(r["loss"] for r in rows)), int(sum(r["n"] for r in rows))
+        if n:
+            sums = np.concatenate([params * n, m * n, v * n, [(step - steps) * n, loss, n]])
+            yield pd.DataFrame({"i": np.arange(len(sums)), "x": sums})
+
+    rows = data.mapInPandas(part, "i int, x double").groupBy("i").agg(F.sum("x").alias("x")).collect()
+    sums = np.zeros(3 * size + 3)
+    for row in rows:
+        sums[row["i"]] = row["x"]
+    return sums

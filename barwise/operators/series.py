@@ -247,17 +247,24 @@ def ewm_recursive(
 
 
 def carry_block_totals(
-    df: DataFrame, keys: Sequence[str], totals: dict[str, Column], suffix: str = "_before"
+    df: DataFrame, keys: Sequence[str], totals: dict[str, Column], suffix: str = "_before",
+    latest: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Per (key, block), the sum of each expression over all earlier blocks' own rows.
 
+    Expressions in ``latest`` carry their last present value instead, null if there is none.
+
     ``df`` holds blocked rows (halo copies included or not). The block totals form a
     table of one row per block, whose running totals are joined back on (keys,
     block); the join lets adaptive execution broadcast that table when it is small.
     """
     keys = list(keys)
-    per_block = df.where(~F.col(HALO)).groupBy(*keys, BLOCK).agg(*[F.sum(e).alias(n) for n, e in totals.items()])
+    per_block = df.where(~F.col(HALO)).groupBy(*keys, BLOCK).agg(
+        *[F.sum(e).alias(n) for n, e in totals.items()],
+        *[F.max_by(e, F.when(e.isNotNull(), F.col(POS))).alias(n) for n, e in (latest or {}).items()],
+    )
     before = _keyed(keys).orderBy(BLOCK).rowsBetween(UNBOUNDED_PRECEDING, -1)
     return per_block.select(
-        *keys, BLOCK, *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(n + suffix) for n in totals]
+        *keys, BLOCK, *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(n + suffix) for n in totals],
+        *[F.last(n, ignorenulls=True).over(before).alias(n + suffix) for n in latest or ()],
     )

@@ -117,13 +117,13 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_path: str | None
     """All 25 features per symbol over clean bars, incomplete rows dropped, written and read back.
 
     The table is written below the checkpoint folder unless ``out_path`` is given,
-    sorted by (symbol, date_time) inside each file so that readers of one symbol
-    or time range skip row groups by their min/max statistics.
+    partitioned by symbol and sorted by time inside each file, so that readers of a
+    symbol or time range skip the rest.
     """
     path = out_path or f"{new_run_dir(spark, 'build_feature_table')}/features"
     table = complete_rows(spark, data_dir).select(*BAR_OUT, *FEATURE_NAMES)
-    table.sortWithinPartitions("symbol", "date_time").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table.sortWithinPartitions("symbol", "date_time").write.mode("overwrite").partitionBy("symbol").parquet(path)
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
 def add_small8_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,8 +183,9 @@ def require_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw line with the first bar rule it breaks (or null)."""
+    """Every raw line with the first bar rule it breaks (or null); those that break one get a table of their own."""
     judged = judge_lines(raw_bar_lines(spark, data_dir))
+    judged.where("quarantined").write.parquet(f"{new_run_dir(spark, 'quarantine_bad_bars')}/quarantine")
     return judged.select("source_file", "line_no", "ingested_at", "quarantined", "reason")
 
 

@@ -7,6 +7,8 @@ back, so the returned rows are the stored data.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from barwise.sources.sinks import (
     write_results,
     write_training_matrix as write_matrix,
 )
+from barwise.sources.tables import read_table
 from barwise.sources.trades import bars_from_trades as aggregate_trades
 from barwise.sources.trades import dedupe_trades as dedupe_feed
 from barwise.sources.trades import read_trades
@@ -58,10 +61,10 @@ def write_daily_bars(spark: SparkSession, data_dir: str, out_path: str | None =
 def normalize_klines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed 1-minute bars from raw kline pages; the count of bad pages is written beside them.
 
-    Returns the bars. The side output (``bad_pages``) is available from
-    ``barwise.sources.klines.normalize_klines``.
+    The count goes to the folder ``bad_pages`` of the run, as JSON.
     """
-    bars, _bad = parse_klines(read_kline_pages(spark, data_dir))
+    bars, bad = parse_klines(read_kline_pages(spark, data_dir))
+    bad.write.json(f"{new_run_dir(spark, 'normalize_klines')}/bad_pages")
     return bars.select(*BAR_OUT, "n_trades")
 
 
@@ -115,12 +118,11 @@ def write_training_matrix(
 ) -> DataFrame:
     """Train rows of the h = 1 core13 data set as a headerless matrix (label first), read back.
 
-    A second write without ``force`` finds the output present and leaves it unchanged.
+    Without ``force`` an output that is present stays as it is.
     """
     path = out_path or f"{new_run_dir(spark, 'write_training_matrix')}/matrix"
     rows, feats = _core13_train(spark, data_dir)
-    write_matrix(rows, path, "label", feats, force=True)
-    write_matrix(rows.limit(0), path, "label", feats, force=force)
+    write_matrix(rows, path, "label", feats, force=force)
     return read_matrix(spark, path, len(feats))
 
 
@@ -135,11 +137,9 @@ def read_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split metrics of each stored linear model written as one JSON document and read back."""
     path = f"{new_run_dir(spark, 'results_round_trip')}/results"
-    parts = []
-    for name in ("lin_core13_h10", "lin_small8_h1"):
-        parts.append(evaluate_splits(scored_linear(spark, data_dir, name)).withColumn("experiment", F.lit(name)))
-    results = parts[0].unionByName(parts[1])
-    write_results(results, path)
+    models = sorted(row[0] for row in read_table(spark, data_dir, "linear_weights").select("model").distinct().collect())
+    parts = [evaluate_splits(scored_linear(spark, data_dir, name)).withColumn("experiment", F.lit(name)) for name in models]
+    write_results(reduce(DataFrame.unionByName, parts), path)
     return read_results(spark, path)
 
 

@@ -49,7 +49,8 @@ BAR_FILE_SCHEMA = T.StructType(
 def parse_time(text) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to a zone-less timestamp; unparseable text gives null."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.try_to_timestamp(text, F.lit(TIME_FORMAT)).cast("timestamp_ntz")
+    shaped = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    return F.when(shaped, text).try_cast("timestamp_ntz")
 
 
 def symbol_from_file(file_col) -> Column:

@@ -38,7 +38,9 @@ def epoch_ms_to_time(ms: Column) -> Column:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with ``klines`` parsed; a payload that is not a valid JSON array gives null."""
-    return pages.withColumn("klines", F.from_json("payload", PAYLOAD_TYPE, {"mode": "PERMISSIVE"}))
+    # Inside an object, text after the array makes the JSON invalid instead of being skipped.
+    whole = F.concat(F.lit('{"k":'), F.col("payload"), F.lit("}"))
+    return pages.withColumn("klines", F.from_json(whole, T.StructType([T.StructField("k", PAYLOAD_TYPE)]))["k"])
 
 
 def klines_from_pages(parsed: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def klines_from_pages(parsed: DataFrame) -> DataFrame:
         *[F.get(k, i).try_cast("double").alias(n) for i, n in enumerate(["open", "high", "low", "close", "volume"], 1)],
         F.get(k, 8).try_cast("bigint").alias("n_trades"),
     )
-    need = ["date_time", "open", "high", "low", "close", "volume", "n_trades"]
+    need = ["date_time", "open", "high", "low", "close", "volume"]
     cond = F.lit(True)
     for c in need:
         cond = cond & F.col(c).isNotNull()
@@ -69,6 +71,7 @@ def normalize_klines(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = parse_pages(pages)
     bars = (
         klines_from_pages(parsed)
+        .where("n_trades IS NOT NULL")
         .groupBy("symbol", "date_time")
         .agg(*[F.min(c).alias(c) for c in ("open", "high", "low", "close", "volume", "n_trades")])
     )

@@ -113,11 +113,15 @@ RESULT_STRUCT = T.StructType(
 )
 
 
-def write_results(results: DataFrame, path: str, id_col: str = "experiment") -> None:
-    """One JSON object from experiment name to its eight metrics, written as a single text line."""
+def write_results(results: DataFrame, path: str, id_col: str = "experiment", under: str | None = None) -> None:
+    """One JSON object from ``id_col`` to its eight metrics, written as a single text line.
+
+    With ``under``, that object is the value of this one key.
+    """
     doc = results.select(F.struct(F.col(id_col).alias("key"), F.struct(*RESULT_FIELDS).alias("value")).alias("_e")).agg(
-        F.to_json(F.map_from_entries(F.collect_list("_e"))).alias("value")
+        F.map_from_entries(F.collect_list("_e")).alias("value")
     )
+    doc = doc.select(F.to_json("value" if under is None else F.create_map(F.lit(under), "value")).alias("value"))
     doc.coalesce(1).write.mode("overwrite").text(path)
 
 

@@ -186,5 +186,6 @@ def features(o, h, lo, c, v):
         m = sum(seed_vals) / len(seed_vals)
         for t in range(15, min(30, n)):
             seeded[t] = m
-    f["ewm_dx"] = f["adx"] = ewm_recursive(seeded, 1.0 / 15.0, 15)
+    f["adx"] = ewm_recursive(seeded, 1.0 / 15.0, 15)
+    f["ewm_dx"] = ewm_recursive(dx, 1.0 / 15.0, 15)
     return f

@@ -107,3 +107,10 @@ def test_crossover_fires_on_divergence_sign_change(built_bars):
         delta = sign[t] - sign[t - 1]
         expected = 0 if delta == 0 else (1 if delta > 0 else -1)
         assert pdf["crossover"][t] == expected, t
+
+
+def test_index_mean_survives_runs_without_values_longer_than_the_look_back(spark):
+    rows = bar_rows("FLAT", 5200, 5, flat_from=1500, flat_len=2000)
+    pdf = feature_frame(spark.createDataFrame(rows, BAR_SCHEMA), ["adx", "ewm_dx"]).toPandas()
+    assert pdf["adx"].notna().sum() > 5100
+    _compare_with_serial(pdf, ["adx", "ewm_dx"])

@@ -6,7 +6,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barwise.operators.models import INTERCEPT, LinearModel, fit_ols
+from pyspark.sql import functions as F
+
+from barwise.operators.models import (
+    INTERCEPT,
+    LinearModel,
+    coefficients_wide,
+    fit_dense_network,
+    fit_ols,
+    score_with_coefficients,
+)
+from barwise.plans import ingest
 from barwise.session import new_run_dir
 from barwise.sources.sinks import matrix_as_vectors, read_training_matrix, write_training_matrix
 
@@ -75,3 +85,30 @@ def test_training_matrix_round_trip_keeps_rows(spark, regression):
     got = sorted(tuple([r.label, *r.features]) for r in back.collect())
     exp = sorted(tuple(r) for r in df.select("y", "x1", "x2", "x3").collect())
     np.testing.assert_allclose(np.array(got), np.array(exp), rtol=1e-15)
+
+
+def test_network_learns_a_linear_rule(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(4000, 2))
+    pdf = pd.DataFrame({"id": np.arange(4000), "x1": x[:, 0], "x2": x[:, 1], "y": 3 + 2 * x[:, 0] - x[:, 1]})
+    df = spark.createDataFrame(pdf).repartition(2)
+    net = fit_dense_network(df, ["x1", "x2"], "y", epochs=15, dropout=0.0, learning_rate=0.01, row_id=["id"])
+    scored = net.transform(df).toPandas()
+    assert ((scored["prediction"] - scored["y"]) ** 2).mean() < 0.05 * pdf["y"].var()
+    assert net.history[-1][1] < 0.1 * net.history[0][1]
+
+
+def test_groups_without_a_model_keep_their_rows(spark, regression):
+    _, df = regression
+    wide = coefficients_wide(fit_ols(df.where("g = 'a'"), "y", ["x1", "x2", "x3"], keys=["g"]), ["x1", "x2", "x3"], ["g"])
+    scored = score_with_coefficients(df, wide, ["x1", "x2", "x3"], ["g"])
+    assert {(r["g"], r["n"], r["p"]) for r in scored.groupBy("g").agg(F.count("*").alias("n"), F.count("prediction").alias("p")).collect()} == {("a", 1500, 1500), ("b", 1500, 0)}
+
+
+def test_matrix_is_replaced_only_by_force(spark, small_dir):
+    path = f"{new_run_dir(spark, 'matrix')}/matrix"
+    rows = spark.createDataFrame([(1.0, 2.0)], "label double, f double")
+    write_training_matrix(rows, path, "label", ["f"])
+    kept = ingest.write_training_matrix(spark, small_dir, path)
+    assert kept.count() == 1
+    assert ingest.write_training_matrix(spark, small_dir, path, force=True).count() > 100

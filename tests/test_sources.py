@@ -9,6 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from barwise.sources.bars import parse_time
+from barwise.sources.klines import parse_pages
 from barwise.sources.bars import RAW_BAR_SCHEMA, clean_bars, quarantine_bad_bars
 from barwise.sources.klines import KLINE_PAGE_SCHEMA, normalize_klines
 from barwise.sources.trades import bars_from_trades, dedupe_trades
@@ -126,3 +128,21 @@ def test_select_range_equals_filtered_clean_bars(spark, small_dir):
         recent = select_range(spark, small_dir, sym).toPandas()
         assert recent["date_time"].min() >= last - pd.Timedelta(days=180)
         assert len(recent) == int((exp["date_time"] >= last - pd.Timedelta(days=180)).sum())
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    texts = ["2024-03-10 02:30:00", "2024-03-10 03:30:00", "2024-03-10", "2024-13-10 02:30:00", None]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_time("t").cast("string")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r[0] for r in rows] == [*texts[:2], None, None, None]
+
+
+def test_text_after_the_klines_makes_a_page_bad(spark):
+    kline = '[1704067200000,"1","2","0.5","1.5","10",1704067259999,"15",%s,"5","7","0"]'
+    pages = [f"[{kline % 3}]", f"[{kline % 3}]trailing", f"[{kline % 3}", "[]"]
+    df = spark.createDataFrame([("A", i, p) for i, p in enumerate(pages)], "symbol string, page_id long, payload string")
+    assert [r["klines"] is None for r in parse_pages(df).orderBy("page_id").collect()] == [False, True, True, False]
