@@ -91,18 +91,26 @@ def forward_direction(
 
 
 def chronological_split(
-    rows: DataFrame, ratio: float = 0.6, keys: Sequence[str] = ("symbol",), pos: str = "u", gap: int = 0, out: str = "split"
+    rows: DataFrame,
+    ratio: float = 0.6,
+    keys: Sequence[str] = ("symbol",),
+    pos: str = "u",
+    gap: int = 0,
+    out: str = "split",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Per series, positions u < floor(n * ratio) are ``train``, the rest ``test``; no shuffle of rows.
 
     ``n`` is the row count of the series, computed in double arithmetic as
-    floor(n * ratio). With ``gap`` > 0, the last ``gap`` train rows are dropped so
+    floor(n * ratio); callers that know it pass ``sizes`` (keys, n) and spare a pass
+    over the rows. With ``gap`` > 0, the last ``gap`` train rows are dropped so
     that train labels cannot reach into the test period.
     """
     keys = list(keys)
     if pos not in rows.columns:
         rows = row_index(rows, keys, out=pos)
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")) if sizes is None else sizes
+    counts = sizes.select(*keys, F.col("n").alias("_n"))
     cut = F.floor(F.col("_n").cast("double") * F.lit(float(ratio)))
     out_df = rows.join(counts, keys).withColumn(out, F.when(F.col(pos) < cut, F.lit("train")).otherwise(F.lit("test")))
     if gap:

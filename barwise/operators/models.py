@@ -7,10 +7,8 @@
 * A stored linear model is a handful of weights; scoring turns them into one
   Column expression, so it runs inside whole-stage code generation.
 * Boosted trees use MLlib's ``GBTRegressor``.
-* The dense network has no MLlib counterpart. Each optimisation step is one Spark
-  job: partitions compute loss and gradient with NumPy in ``mapInPandas``, the
-  per-partition gradients (one short vector each) are summed on the driver, which
-  applies the Adam update and ships the new weights with the next closure.
+* The dense network has no MLlib counterpart. Each epoch is one Spark job: partitions
+  step through their own rows in small batches, and Spark averages their weights.
 """
 
 from __future__ import annotations
@@ -283,6 +281,26 @@ class DenseNetwork:
     def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
         return df.withColumn(out, self.prediction())
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Layer sizes, weights, input scaling and history as one JSON line."""
+        stored = {
+            "features": self.features,
+            "layer_sizes": [len(self.features), *[len(b) for _, b in self.layers]],
+            "parameters": _flatten(self.layers).tolist(),
+            "mean": self.mean.tolist(),
+            "std": self.std.tolist(),
+            "activation": self.activation,
+            "history": self.history,
+        }
+        spark.createDataFrame([(json.dumps(stored),)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "DenseNetwork":
+        stored = json.loads(spark.read.text(path).first()["value"])
+        layers = _unflatten(np.array(stored["parameters"]), stored["layer_sizes"])
+        history = [(int(epoch), float(loss)) for epoch, loss in stored["history"]]
+        return cls(stored["features"], layers, np.array(stored["mean"]), np.array(stored["std"]), stored["activation"], history)
+
 
 def _init_layers(dims: Sequence[int], rng: np.random.Generator) -> list[tuple[np.ndarray, np.ndarray]]:
     layers = []

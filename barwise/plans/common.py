@@ -62,10 +62,15 @@ def preset_features(spark: SparkSession, data_dir: str, preset: str) -> list[str
 def indexed_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete all-feature rows with their position ``u`` among complete rows, stored once.
 
-    Labels, splits and every experiment start from these rows; storing them lets
-    all of those plans read them instead of recomputing the feature pass.
+    Labels, splits and every experiment start from these rows. The numbering reads its
+    input twice, so the rows are stored before it as well: one feature pass serves all.
     """
-    return materialize(row_index(complete_rows(spark, data_dir), out="u"))
+    return materialize(row_index(materialize(complete_rows(spark, data_dir)), out="u"))
+
+
+def labelled_sizes(rows: DataFrame, horizon: int) -> DataFrame:
+    """How many rows of each symbol (n) have a row ``horizon`` positions later."""
+    return rows.groupBy("symbol").agg((F.max("u") + 1 - horizon).alias("n"))
 
 
 def labelled_rows(
@@ -84,7 +89,7 @@ def labelled_rows(
     """
     rows = base if base is not None else indexed_complete_rows(spark, data_dir)
     lab = forward_return(rows, horizon, pos="u", label="label")
-    split = chronological_split(lab, ratio, pos="u")
+    split = chronological_split(lab, ratio, pos="u", sizes=labelled_sizes(rows, horizon))
     return split.select("symbol", "date_time", "u", "close", "label", "split", *[c for c in features if c != "close"])
 
 

@@ -27,11 +27,10 @@ from barwise.operators.metrics import (
     series_span as span,
 )
 from barwise.operators.series import row_index
-from barwise.plans.common import clean, complete_rows, indexed_bars, scored_linear
+from barwise.plans.common import clean, complete_rows, indexed_bars, indexed_complete_rows, labelled_sizes, scored_linear
 from barwise.sources.bars import explore_bar_data as explore_lines
 from barwise.sources.bars import file_inventory as inventory
 from barwise.sources.bars import raw_bar_lines
-from barwise.session import materialize
 from barwise.sources.tables import read_table
 from barwise.sources.trades import dedupe_trades, read_trades
 
@@ -41,7 +40,7 @@ STORED_MODELS = ("lin_core13_h10", "lin_small8_h1")
 
 def forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward return in bps over 1, 5 and 10 complete rows, one row per (row, horizon)."""
-    rows = materialize(row_index(complete_rows(spark, data_dir), out="u"))
+    rows = indexed_complete_rows(spark, data_dir)
     return forward_returns_long(rows, (1, 5, 10)).select("symbol", "date_time", "horizon", "fwd_chg")
 
 
@@ -52,9 +51,9 @@ def forward_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_h1(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = materialize(row_index(complete_rows(spark, data_dir), out="u"))
+    rows = indexed_complete_rows(spark, data_dir)
     lab = forward_returns_long(rows, (1,))
-    return split_rows(lab, 0.6, pos="u")
+    return split_rows(lab, 0.6, pos="u", sizes=labelled_sizes(rows, 1))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +187,8 @@ def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     bars = clean(spark, data_dir).join(listing, "symbol").where(outside(F.col("date_time")))
     bar_n = bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars_outside"))
-    trades = dedupe_trades(read_trades(spark, data_dir)).join(listing, "symbol").where(outside(F.col("ts")))
+    # Copies of a trade share its time, so the few trades outside are found before copies are removed.
+    trades = dedupe_trades(read_trades(spark, data_dir).join(listing, "symbol").where(outside(F.col("ts"))))
     trade_n = trades.groupBy("symbol").agg(F.count(F.lit(1)).alias("trades_outside"))
     return (
         listing.select("symbol")

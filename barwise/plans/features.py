@@ -14,6 +14,7 @@ from barwise.sources.bars import filter_traded as keep_traded
 from barwise.sources.bars import quarantine_bad_bars as judge_lines
 from barwise.sources.bars import clean_bars, raw_bar_lines, read_bars as type_lines, require_ohlcv as check_ohlcv
 from barwise.sources.bars import parse_time, select_range as bars_in_range
+from barwise.sources.sinks import write_bar_table
 
 
 def _select(spark, data_dir, cols: dict[str, str] | list[str]) -> DataFrame:
@@ -126,6 +127,17 @@ def build_feature_table(spark: SparkSession, data_dir: str, out_path: str | None
     return spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
 
+def feature_table_by_day(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The feature table written in one partition per symbol and day, so that readers of some days skip the rest.
+
+    Features still run over each symbol's whole series.
+    """
+    path = out_path or f"{new_run_dir(spark, 'feature_table_by_day')}/features"
+    table = complete_rows(spark, data_dir).select("symbol", F.to_date("date_time").alias("date"), *BAR_OUT[1:], *FEATURE_NAMES)
+    write_bar_table(table, path)
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
+
+
 def add_small8_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The small8 preset, requested with a repeat of its first name, added to every clean bar."""
     names = preset_features(spark, data_dir, "small8")

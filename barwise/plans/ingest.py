@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from barwise.operators.models import LinearModel
 from barwise.plans.common import BAR_OUT, clean, labelled_rows, preset_features, scored_linear, stored_linear_model
 from barwise.operators.metrics import evaluate_splits
-from barwise.session import new_run_dir
+from barwise.session import materialize, new_run_dir
 from barwise.sources.bars import parse_time, raw_bar_lines, symbol_from_file
 from barwise.sources.klines import normalize_klines as parse_klines
 from barwise.sources.klines import read_kline_pages
@@ -30,23 +30,23 @@ from barwise.sources.sinks import (
     write_training_matrix as write_matrix,
 )
 from barwise.sources.tables import read_table
+from barwise.sources.trades import MINUTE_BARS_FROM_TRADES_SQL
 from barwise.sources.trades import bars_from_trades as aggregate_trades
 from barwise.sources.trades import dedupe_trades as dedupe_feed
 from barwise.sources.trades import read_trades
 
 DAY_BARS = (*BAR_OUT, "date")
+VALUES = ("open", "high", "low", "close", "volume")
 
 
 def ingest_bar_files(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Clean bars written as a Parquet table partitioned by symbol and date, read back.
 
-    The table is written twice: a rerun replaces the touched partitions with
-    identical content.
+    A rerun replaces the touched partitions with identical content.
     """
     path = out_path or f"{new_run_dir(spark, 'ingest_bar_files')}/bars"
     bars = clean(spark, data_dir).select(*DAY_BARS)
     write_bar_table(bars, path)
-    write_bar_table(bars, path)
     return spark.read.parquet(path).select(*DAY_BARS)
 
 
@@ -87,7 +87,6 @@ def klines_to_daily_files(
     if end_date is not None:
         bars = bars.where(F.col("date") <= F.lit(end_date).cast("date"))
     write_days(bars, f"{run}/days")
-    write_days(bars, f"{run}/days")
     bad.coalesce(1).write.mode("overwrite").json(f"{run}/bad_pages")
     return read_daily_bars(spark, f"{run}/days").select(*DAY_BARS)
 
@@ -102,6 +101,60 @@ def hourly_bars_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate_trades(read_trades(spark, data_dir), "1 hour").select(*BAR_OUT, "n_trades")
 
 
+# Differences smaller than this share of the bar's value are rounding noise.
+NOISE = 1e-9
+
+
+def bars_against_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File bars minus the bars rebuilt from trades, for every minute that both sources hold."""
+    files, rebuilt = clean(spark, data_dir), aggregate_trades(read_trades(spark, data_dir))
+
+    def difference(name: str):
+        gap = files[name] - rebuilt[name]
+        return F.when(F.abs(gap) < NOISE * F.abs(files[name]), 0.0).otherwise(gap).alias(f"{name}_diff")
+
+    both = files.join(rebuilt, (files["symbol"] == rebuilt["symbol"]) & (files["date_time"] == rebuilt["date_time"]))
+    return both.select(files["symbol"], files["date_time"], *[difference(c) for c in VALUES])
+
+
+# The same comparison in SQL over ``minute_bars`` and ``trades``.
+BARS_AGAINST_TRADES_SQL = f"""
+with lines as (
+  select split_part(source_file, '_', 1) as pair, try_cast(date_time as timestamp) as minute, * exclude (date_time)
+  from minute_bars
+  where open is not null and high is not null and low is not null and close is not null and volume > 0
+), files as (
+  select * from lines where minute is not null
+  qualify row_number() over (partition by pair, minute order by ingested_at desc, line_no desc, close desc) = 1
+), rebuilt as ({MINUTE_BARS_FROM_TRADES_SQL})
+select f.pair as symbol, f.minute as date_time,
+  {", ".join(f"case when abs(f.{c} - r.{c}) < {NOISE} * abs(f.{c}) then 0 else f.{c} - r.{c} end as {c}_diff" for c in VALUES)}
+from files f join rebuilt r on f.pair = r.symbol and f.minute = r.date_time
+"""
+
+
+def repair_bars_from_klines(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Clean file bars, and traded klines for the minutes that the files lack or hold broken.
+
+    ``origin`` tells ``file`` from ``kline``. The table is written like that of
+    ``ingest_bar_files`` and read back.
+    """
+    path = out_path or f"{new_run_dir(spark, 'repair_bars_from_klines')}/bars"
+    klines, _ = parse_klines(read_kline_pages(spark, data_dir))
+    as_row = F.struct(*VALUES)
+    files = clean(spark, data_dir).select("symbol", "date_time", as_row.alias("file"))
+    pages = klines.where("volume > 0").select("symbol", "date_time", as_row.alias("kline"))
+    table = files.join(pages, ["symbol", "date_time"], "full").select(
+        "symbol",
+        "date_time",
+        F.coalesce("file", "kline").alias("bar"),
+        F.when(F.col("file").isNotNull(), "file").otherwise("kline").alias("origin"),
+        F.to_date("date_time").alias("date"),
+    ).select("symbol", "date_time", "bar.*", "origin", "date")
+    write_bar_table(table, path)
+    return spark.read.schema(table.schema).parquet(path).select(*BAR_OUT, "origin")
+
+
 def dedupe_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade once: feed redeliveries removed."""
     return dedupe_feed(read_trades(spark, data_dir))
@@ -184,20 +237,33 @@ def merge_latest(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.select("symbol", "date_time", "_v.*", "seen")
 
 
+def upsert_bars(spark: SparkSession, path: str, updates: DataFrame) -> None:
+    """Merge bar versions into the table at ``path``, partitioned by date; only dates in ``updates`` are rewritten.
+
+    Merging the same updates again changes nothing.
+    """
+    updates = updates.withColumn("date", F.to_date("date_time"))
+    touched = spark.read.parquet(path).join(updates.select("date").distinct(), "date", "left_semi")
+    # Stored first: the write below replaces the partitions that this reads.
+    _write_versions(materialize(merge_latest(touched.drop("date"), updates.drop("date"))), path)
+
+
+def _write_versions(merged: DataFrame, path: str) -> None:
+    days = merged.withColumn("date", F.to_date("date_time")).repartition("date", F.pmod(F.xxhash64("symbol"), F.lit(8)))
+    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+
+
 def upsert_bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge later loads into a bar table built from the first load of each minute; replay changes nothing."""
-    run = new_run_dir(spark, "upsert_bar_corrections")
+    """Merge later loads into a bar table built from the first load of each minute."""
+    path = f"{new_run_dir(spark, 'upsert_bar_corrections')}/bars"
     typed = _typed_versions(raw_bar_lines(spark, data_dir))
     first = F.min("ingested_at").over(Window.partitionBy("symbol", "date_time"))
     marked = typed.withColumn("_first", first)
     target = marked.where(F.col("ingested_at") == F.col("_first")).drop("_first")
     source = marked.where(F.col("ingested_at") > F.col("_first")).drop("_first")
     empty = target.limit(0).withColumn("seen", F.array("ingested_at"))
-    stored = merge_latest(empty, target)
-    stored.write.mode("overwrite").parquet(f"{run}/v1")
-    once = merge_latest(spark.read.parquet(f"{run}/v1"), source)
-    once.write.mode("overwrite").parquet(f"{run}/v2")
-    twice = merge_latest(spark.read.parquet(f"{run}/v2"), source)
-    return twice.select(
+    _write_versions(merge_latest(empty, target), path)
+    upsert_bars(spark, path, source)
+    return spark.read.parquet(path).select(
         "symbol", "date_time", "open", "high", "low", "close", "volume", "ingested_at", F.size("seen").cast("bigint").alias("version")
     )

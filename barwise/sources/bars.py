@@ -33,18 +33,6 @@ RAW_BAR_SCHEMA = T.StructType(
     ]
 )
 
-# The columns of one bar CSV file, in file order.
-BAR_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("date_time", T.StringType()),
-        T.StructField("open", T.DoubleType()),
-        T.StructField("high", T.DoubleType()),
-        T.StructField("low", T.DoubleType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("volume", T.DoubleType()),
-    ]
-)
-
 
 def parse_time(text) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to a zone-less timestamp; unparseable text gives null."""
@@ -79,23 +67,36 @@ def read_bars(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_bar_csvs(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of headed bar CSV files with a fixed schema (no inference).
+def read_bar_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Traded bars of a folder of headed CSV files, one per symbol and day; the symbol comes from the file name.
 
-    The symbol comes from each file's name; ``line_no`` is not recoverable from a
-    split CSV scan, so the result has the bar columns plus ``symbol`` and ``source_file``.
+    Columns go by each file's own header, in any order; a file that lacks a bar column
+    fails the read. A file holds one day of minutes, so each is read as a whole, without
+    a shuffle. Repeated lines stay, and empty prices are null.
     """
-    df = spark.read.schema(BAR_FILE_SCHEMA).option("header", True).option("mode", "PERMISSIVE").csv(path)
-    return df.select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("source_file"),
-        symbol_from_file(F.col("_metadata.file_name")).alias("symbol"),
-        parse_time("date_time").alias("date_time"),
-        "open",
-        "high",
-        "low",
-        "close",
-        "volume",
+        F.split(F.regexp_replace("value", '["\\uFEFF]', ""), r"\r?\n").alias("_lines"),
+    )
+    header = F.transform(F.split(F.get("_lines", F.lit(0)), ","), F.trim)
+    missing = F.array_except(F.array(*[F.lit(c) for c in BAR_COLUMNS]), header)
+    problem = F.concat(F.lit("bar file "), "source_file", F.lit(" lacks columns: "), F.array_join(missing, ", "))
+    checked = F.when(F.size(missing) == 0, header).otherwise(F.raise_error(problem))
+    data = F.slice("_lines", F.lit(2), F.greatest(F.size("_lines") - 1, F.lit(0)))
+    # The filter makes files without data lines pass the check too.
+    lines = files.where(F.size(checked) > 0).select("source_file", header.alias("_header"), F.explode(data).alias("_line"))
+
+    def value(name: str) -> Column:
+        place = F.array_position("_header", F.lit(name)).cast("int") - 1
+        return F.trim(F.get(F.split("_line", ","), place))
+
+    bars = lines.select(
+        "source_file",
+        symbol_from_file("source_file").alias("symbol"),
+        parse_time(value("date_time")).alias("date_time"),
+        *[value(c).try_cast("double").alias(c) for c in BAR_COLUMNS[1:]],
     )
+    return filter_traded(bars)
 
 
 def require_ohlcv(df: DataFrame) -> DataFrame:

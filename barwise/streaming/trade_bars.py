@@ -2,8 +2,8 @@
 
 The feed delivers trades in ``received_at`` order, possibly more than once and
 possibly late. A trade counts toward the bar of its minute only if it is received
-no later than ``lateness`` after the minute ends; later deliveries are counted as
-dropped. Copies of a trade (same symbol and trade_id) count once.
+no later than ``lateness`` after the minute ends; later deliveries are dropped, and
+``run_delivery_counts`` counts them. Copies of a trade (same symbol and trade_id) count once.
 
 Plan: the stream is keyed by (symbol, minute) and folded by
 ``applyInPandasWithState``. The state of a minute is its partial bar plus the ids
@@ -31,7 +31,6 @@ from barwise.sources.trades import TRADE_SCHEMA
 BAR_FIELDS = "symbol string, date_time timestamp_ntz, open double, high double, low double, close double, volume double, n_trades bigint"
 UPDATE_SCHEMA = T.StructType(
     [
-        T.StructField("kind", T.StringType()),
         T.StructField("symbol", T.StringType()),
         T.StructField("date_time", T.TimestampNTZType()),
         T.StructField("open", T.DoubleType()),
@@ -40,7 +39,6 @@ UPDATE_SCHEMA = T.StructType(
         T.StructField("close", T.DoubleType()),
         T.StructField("volume", T.DoubleType()),
         T.StructField("n_trades", T.LongType()),
-        T.StructField("n_late", T.LongType()),
     ]
 )
 # Partial bar of one minute: first and last trade as (ts micros, trade_id, price), extremes, sums, counted ids.
@@ -61,18 +59,12 @@ def _fold_minute(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         s = state.get
         state.remove()
         yield pd.DataFrame(
-            [["bar", symbol, minute, s[2], s[6], s[7], s[5], s[8], s[9], 0]], columns=[f.name for f in UPDATE_SCHEMA]
+            [[symbol, minute, s[2], s[6], s[7], s[5], s[8], s[9]]], columns=[f.name for f in UPDATE_SCHEMA]
         )
         return
     if symbol is None:
         return
     pdf = pd.concat(list(batches), ignore_index=True)
-    late = pdf[pdf["late"]]
-    on_time = pdf[~pdf["late"]]
-    if len(late):
-        yield pd.DataFrame(
-            [["late", symbol, minute, None, None, None, None, None, 0, len(late)]], columns=[f.name for f in UPDATE_SCHEMA]
-        )
     if state.exists:
         first_us, first_id, first_price, last_us, last_id, last_price, high, low, volume, n, ids = state.get
         seen = set(ids)
@@ -80,7 +72,7 @@ def _fold_minute(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         first_us = first_id = last_us = last_id = None
         first_price = last_price = high = low = None
         volume, n, seen = 0.0, 0, set()
-    fresh = on_time.drop_duplicates("trade_id")
+    fresh = pdf.drop_duplicates("trade_id")
     fresh = fresh[~fresh["trade_id"].isin(seen)]
     if fresh.empty:
         return
@@ -101,7 +93,7 @@ def _fold_minute(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
 
 
 def minute_bar_updates(trades: DataFrame, lateness_minutes: int = 10, watermark_delay: str = "1 minute") -> DataFrame:
-    """Stream of bar updates: ``kind`` = ``bar`` rows (finished bars) and ``late`` rows (dropped counts).
+    """Stream of finished bars.
 
     ``trades`` is a streaming frame with the trade columns, delivered in
     ``received_at`` order. A row with a null symbol only moves the watermark.
@@ -110,7 +102,7 @@ def minute_bar_updates(trades: DataFrame, lateness_minutes: int = 10, watermark_
     deadline = minute + F.expr(f"INTERVAL {lateness_minutes + 1} MINUTES")
     tagged = (
         trades.withColumn("date_time", minute)
-        .withColumn("late", F.col("received_at") > deadline)
+        .where(F.col("symbol").isNull() | (F.col("received_at") <= deadline))
         .withColumn("_deadline_ms", F.unix_millis(deadline.cast("timestamp")))
         .withColumn("_event", F.col("received_at").cast("timestamp"))
         .withWatermark("_event", watermark_delay)
@@ -122,14 +114,7 @@ def minute_bar_updates(trades: DataFrame, lateness_minutes: int = 10, watermark_
 
 def _write_updates(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            bars = batch.where(F.col("kind") == "bar").drop("kind", "n_late")
-            bars.write.mode("overwrite").parquet(f"{table_dir}/bars/batch_id={batch_id}")
-            late = batch.where(F.col("kind") == "late").groupBy("symbol").agg(F.sum("n_late").alias("n_late"))
-            late.write.mode("overwrite").parquet(f"{table_dir}/late/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
+        batch.write.mode("overwrite").parquet(f"{table_dir}/bars/batch_id={batch_id}")
 
     return write
 
@@ -154,7 +139,37 @@ def read_trade_bars(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(f"{BAR_FIELDS}, batch_id long").parquet(f"{table_dir}/bars").drop("batch_id")
 
 
+def _write_deliveries(table_dir: str, lateness_minutes: int):
+    late = F.col("received_at") > F.date_trunc("minute", "ts").cast("timestamp_ntz") + F.expr(f"INTERVAL {lateness_minutes + 1} MINUTES")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.where("symbol IS NOT NULL").groupBy("symbol", "trade_id", late.alias("late")).agg(F.count(F.lit(1)).alias("n"))
+        counts.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+
+    return write
+
+
+def run_delivery_counts(
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 1, lateness_minutes: int = 10
+) -> None:
+    """Count the deliveries of each trade now in ``source_dir`` and stop; resumes from ``checkpoint_dir`` when run again."""
+    stream = spark.readStream.schema(TRADE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    query = (
+        stream.writeStream.foreachBatch(_write_deliveries(table_dir, lateness_minutes))
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def read_late_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Dropped late deliveries per symbol, summed over all batches."""
-    late = spark.read.schema("symbol string, n_late long, batch_id long").parquet(f"{table_dir}/late")
-    return late.groupBy("symbol").agg(F.sum("n_late").alias("n_late"))
+    """Per symbol, deliveries and distinct trades, and how many of each came too late for their bar."""
+    stored = spark.read.schema("symbol string, trade_id long, late boolean, n long, batch_id long").parquet(table_dir)
+    trades = stored.groupBy("symbol", "trade_id").agg(F.sum("n").alias("n"), F.max("late").alias("late"))
+    return trades.groupBy("symbol").agg(
+        F.sum("n").alias("deliveries"),
+        F.coalesce(F.sum(F.when(F.col("late"), F.col("n"))), F.lit(0)).alias("late_deliveries"),
+        F.count(F.lit(1)).alias("trades"),
+        F.count_if("late").alias("late_trades"),
+    )

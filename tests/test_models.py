@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwise.operators.models import (
+    DenseNetwork,
     INTERCEPT,
     LinearModel,
     coefficients_wide,
@@ -98,6 +99,16 @@ def test_network_learns_a_linear_rule(spark):
     assert net.history[-1][1] < 0.1 * net.history[0][1]
 
 
+def test_saved_network_predicts_the_same(spark, tmp_path):
+    layers = [(np.array([[0.1, -1 / 3], [2.0, 1e-17]]), np.array([0.5, 0.0])), (np.array([[1.0], [-7.0]]), np.array([0.25]))]
+    net = DenseNetwork(["x1", "x2"], layers, np.array([0.1, 0.2]), np.array([1.0, 3.0]), "relu", [(0, 2.5)])
+    net.save(spark, str(tmp_path / "net"))
+    loaded = DenseNetwork.load(spark, str(tmp_path / "net"))
+    rows = spark.createDataFrame([(0.3, -4.0), (1e6, 1.0)], "x1 double, x2 double")
+    assert [r.prediction for r in loaded.transform(rows).collect()] == [r.prediction for r in net.transform(rows).collect()]
+    assert loaded.history == net.history
+
+
 def test_groups_without_a_model_keep_their_rows(spark, regression):
     _, df = regression
     wide = coefficients_wide(fit_ols(df.where("g = 'a'"), "y", ["x1", "x2", "x3"], keys=["g"]), ["x1", "x2", "x3"], ["g"])

@@ -15,6 +15,7 @@ from barwise.sources.trades import HOURLY_BARS_FROM_TRADES_SQL, MINUTE_BARS_FROM
 CASES = [
     (ingest.bars_from_trades, MINUTE_BARS_FROM_TRADES_SQL, ["symbol", "date_time"]),
     (ingest.hourly_bars_from_trades, HOURLY_BARS_FROM_TRADES_SQL, ["symbol", "date_time"]),
+    (ingest.bars_against_trades, ingest.BARS_AGAINST_TRADES_SQL, ["symbol", "date_time"]),
     (features.filter_traded, TRADED_LINES_SQL, ["source_file", "line_no", "ingested_at"]),
 ]
 
@@ -44,7 +45,7 @@ def test_query_equals_sql(spark, folder, query, sql, key):
     assert len(got) == len(exp)
     for c in got.columns:
         if pd.api.types.is_float_dtype(exp[c]):
-            pd.testing.assert_series_equal(got[c], exp[c], check_names=False, rtol=1e-12, check_dtype=False)
+            pd.testing.assert_series_equal(got[c], exp[c], check_names=False, rtol=1e-12, atol=1e-9, check_dtype=False)
         elif pd.api.types.is_datetime64_any_dtype(exp[c]):
             assert (pd.to_datetime(got[c]).values == pd.to_datetime(exp[c]).values).all(), c
         else:
