@@ -53,6 +53,7 @@ def test_personal_data_spans_match_plain_patterns(spark):
     texts = [
         "a@b.c_d@e.f x 1.2.3.4.5.6.7.8 999.1.1.1 +1 (234) 567-8901- 4111 1111 1111 1111 😀 z@z.zz", None, "", "a" * 100000,
         "a@b" + ".c" * 9000, "+1" + "(" * 9000, "1 2 3 4 5 6 7 8 9 0 1 2 3 4 5 5" * 50, "00001.2.3.4", "@@..@a.b c@d.e@f.g",
+        "10.0.0.1 0.0.0.0 1.2.3.000 1.2.3.0256",
     ]
     patterns = [
         r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
