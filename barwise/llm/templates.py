@@ -25,23 +25,36 @@ UNITS = "km|m|cm|mm|kg|g|mg|t|l|ml|s|ms|min|h|mph|kmh|lb|lbs|oz|ft|miles|hours|m
 TOKEN = r"\p{N}+(?:[.,]\p{N}+)*+|\p{L}+"
 
 
-def template_words(text: Column) -> Column:
-    """The text as lower-case words, with placeholders for numbers, their units and capitalised words."""
-    text = F.translate(F.coalesce(text, F.lit("")), NUMBER + UNIT + NAME, "   ")
-    text = F.regexp_replace(text, r"\p{N}+(?:[.,]\p{N}+)*+", f" {NUMBER} ")
+def plain(text: Column) -> Column:
+    """The text without nulls, private-use placeholders and the one letter that lower case splits."""
+    return F.translate(F.coalesce(text, F.lit("")), NUMBER + UNIT + NAME + "İ", "   i")
+
+
+def tokens(text: Column) -> Column:
+    """All words and numbers in lower case, at the places they have in the templates."""
+    return F.regexp_extract_all(F.lower(plain(text)), F.lit(TOKEN), F.lit(0))
+
+
+def with_templates(rows: DataFrame, key: str) -> DataFrame:
+    """key, folded and named: the text as lower-case words with placeholders for numbers and units, in named also for capitalised words."""
+    text = F.regexp_replace(plain(F.col("text")), r"\p{N}+(?:[.,]\p{N}+)*+", f" {NUMBER} ")
     text = F.regexp_replace(text, rf"(?i)({NUMBER} \s*)(?:{UNITS})(?!\p{{L}})", f"$1{UNIT}")
-    text = F.regexp_replace(text, r"(?<!\p{L})\p{Lu}\p{L}*+", NAME)
-    return F.filter(F.split(F.lower(text), rf"[^\p{{L}}{NUMBER}{UNIT}{NAME}]+"), lambda w: w != "")
+    words = lambda t: F.filter(F.split(F.lower(t), rf"[^\p{{L}}{NUMBER}{UNIT}{NAME}]+"), lambda w: w != "")
+    names = F.regexp_replace("text", r"(?<!\p{L})\p{Lu}\p{L}*+", NAME)
+    return rows.select(key, text.alias("text")).select(key, words(F.col("text")).alias("folded"), words(names).alias("named"))
+
+
+def starts(words: str, length: int) -> Column:
+    """The 0-based positions of all windows of ``length`` words."""
+    last = F.size(words) - length
+    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
 
-def windows(rows: DataFrame, key: str, words: str) -> DataFrame:
-    """key, at (0-based position) and template (hash) of every window of the array ``words``."""
-    last = F.size(words) - WINDOW
-    hashed = F.transform(
-        F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>")),
-        lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)]),
-    )
-    return rows.select(key, F.posexplode(hashed).alias("at", "template"))
+def windows(rows: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns, at (0-based position) and templates (hashes of folded and named) of every window."""
+    hashed = lambda words, i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)])
+    both = F.transform(starts("folded", WINDOW), lambda i: F.array(hashed("folded", i), hashed("named", i)))
+    return rows.select(*kept, F.posexplode(both).alias("at", "templates"))
 
 
 def small(df: DataFrame) -> DataFrame:
@@ -50,43 +63,72 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def whole_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """doc_id and item_id where all words and numbers of an item stand in a document in one piece, in any case.
+
+    items: item_id, tokens (not empty).
+    """
+    pieces = lambda length: F.transform(starts("tokens", length), lambda i: F.xxhash64(F.slice("tokens", i + 1, length)))
+    items = materialize(items.withColumn("length", F.least(F.size("tokens"), F.lit(WINDOW))))
+    found = None
+    for (length,) in items.select("length").distinct().collect():
+        wanted = items.where(F.col("length") == length)
+        wanted = small(wanted.select("item_id", F.size(pieces(length)).alias("n"), F.posexplode(pieces(length)).alias("item_at", "piece")))
+        held = docs.select("doc_id", tokens(F.col("text")).alias("tokens")).select("doc_id", F.posexplode(pieces(length)).alias("at", "piece"))
+        held = held.join(wanted, "piece").groupBy("doc_id", "item_id", "n", F.col("at") - F.col("item_at")).count()
+        held = held.where(F.col("count") == F.col("n")).select("doc_id", "item_id").distinct()
+        found = held if found is None else found.unionByName(held)
+    return found if found is not None else docs.select("doc_id").limit(0).crossJoin(items.select("item_id").limit(0))
+
+
+def coverage(hits: DataFrame, lengths: DataFrame) -> DataFrame:
+    """doc_id, item_id and coverage of sufficiently covered items: of all windows, or of those that say enough without names."""
+    held = hits.select("doc_id", "item_id", "item_at", "nameless").distinct().groupBy("doc_id", "item_id")
+    held = held.agg(F.count("*").alias("held"), F.sum(F.col("nameless").cast("int")).alias("held_nameless")).join(lengths, "item_id")
+    share = F.greatest(F.col("held") / F.col("n"), F.try_divide("held_nameless", "n_nameless"))
+    return held.select("doc_id", "item_id", share.alias("coverage")).where(F.col("coverage") >= COVERAGE)
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that hold a benchmark item, also if its numbers, units or names were changed.
+    """Documents that hold a benchmark item, also if its numbers, units or names, or its case, were changed.
 
     docs: doc_id, text. benchmark: item_id, text. An item is held if at least ``COVERAGE``
-    of its template windows occur in the document with consistent slots. Windows with
-    fewer than ``MIN_PLAIN_WORDS`` plain words say too little and are left out; items
-    without any other window (fewer than five words, null text) are never found. Repeated
-    items are each reported.
+    of its template windows occur in the document with consistent slots. A window occurs
+    with other names, or with the same words in any case. Windows with fewer than
+    ``MIN_PLAIN_WORDS`` plain words say too little and are left out; an item without any
+    other window (mostly numbers, or under five words) is held where all its words and
+    numbers stand in one piece. Items without words are never found. Repeated items are each
+    reported.
 
     Returns one row per document and item: doc_id, item_id, coverage.
     """
     items = benchmark.where("item_id IS NOT NULL").groupBy("item_id").agg(F.min("text").alias("text"))
-    items = items.select("item_id", F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0)).alias("values"), template_words(F.col("text")).alias("words"))
-    plain = F.filter(F.slice("words", F.col("at") + 1, WINDOW), lambda w: ~w.isin(NUMBER, UNIT, NAME))
-    wanted = windows(items, "item_id", "words").join(items.select("item_id", "words"), "item_id").where(F.size(plain) >= MIN_PLAIN_WORDS)
-    wanted = small(wanted.select("item_id", F.col("at").alias("item_at"), "template"))
-    lengths = wanted.groupBy("item_id").agg(F.count("*").alias("n"))
-
-    found = windows(docs.select("doc_id", template_words(F.col("text")).alias("words")), "doc_id", "words").join(wanted, "template")
-    found = materialize(found.select("doc_id", "item_id", "at", "item_at"))
-    covered = found.groupBy("doc_id", "item_id").agg(F.count_distinct("item_at").alias("held")).join(lengths, "item_id")
-    likely = small(covered.where(F.col("held") >= COVERAGE * F.col("n")).select("doc_id", "item_id"))
+    items = materialize(with_templates(items, "item_id").join(items.select("item_id", tokens(F.col("text")).alias("tokens")), "item_id"))
+    says_enough = lambda words: F.size(F.filter(F.slice(words, F.col("at") + 1, WINDOW), lambda w: ~w.isin(NUMBER, UNIT, NAME))) >= MIN_PLAIN_WORDS
+    places = windows(items, "item_id", "folded", "named").where(says_enough("folded"))
+    places = materialize(places.select("item_id", F.col("at").alias("item_at"), says_enough("named").alias("nameless"), "templates"))
+    lengths = places.groupBy("item_id").agg(F.count("*").alias("n"), F.sum(F.col("nameless").cast("int")).alias("n_nameless"))
+    used = F.when(F.col("nameless"), F.array_distinct("templates")).otherwise(F.slice("templates", 1, 1))
+    wanted = small(places.select("item_id", "item_at", "nameless", F.posexplode(used).alias("renamed", "template")))
+
+    found = windows(with_templates(docs, "doc_id"), "doc_id").select("doc_id", "at", F.explode(F.array_distinct("templates")).alias("template"))
+    found = materialize(found.join(wanted, "template").select("doc_id", "item_id", "at", "item_at", "nameless", "renamed"))
+    likely = small(coverage(found, lengths).select("doc_id", "item_id"))
 
     # Slots: the original words behind the placeholders, for the few likely documents.
     texts = docs.select("doc_id", "text").join(small(likely.select("doc_id").distinct()), "doc_id", "left_semi")
-    texts = texts.select("doc_id", F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0)).alias("doc_values"))
+    texts = texts.select("doc_id", tokens(F.col("text")).alias("doc_tokens"))
     hits = found.join(likely, ["doc_id", "item_id"]).withColumn("shift", F.col("at") - F.col("item_at"))
-    copies = hits.groupBy("doc_id", "item_id", "shift").agg(F.collect_set("item_at").alias("held"))
-    slots = copies.join(texts, "doc_id").join(items.select("item_id", "values", "words"), "item_id")
-    places = F.array_distinct(F.flatten(F.transform("held", lambda i: F.sequence(i, i + WINDOW - 1))))
-    places = F.filter(places, lambda i: F.get("words", i).isin(NUMBER, UNIT, NAME))
-    pairs = F.transform(places, lambda i: F.struct(F.get("values", i).alias("item"), F.get("doc_values", i + F.col("shift")).alias("doc")))
+    copies = hits.groupBy("doc_id", "item_id", "shift", "renamed").agg(F.collect_set(F.struct("item_at", "nameless")).alias("held"))
+    slots = copies.join(texts, "doc_id").join(items, "item_id")
+    places = F.array_distinct(F.flatten(F.transform("held", lambda h: F.sequence(h["item_at"], h["item_at"] + WINDOW - 1))))
+    places = F.filter(places, lambda i: F.get(F.when(F.col("renamed") == 1, F.col("named")).otherwise(F.col("folded")), i).isin(NUMBER, UNIT, NAME))
+    pairs = F.transform(places, lambda i: F.struct(F.get("tokens", i).alias("item"), F.get("doc_tokens", i + F.col("shift")).alias("doc")))
     slots = slots.withColumn("pairs", F.array_distinct(pairs))
     steady = slots.where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))))
-    held = steady.select("doc_id", "item_id", F.explode("held").alias("item_at")).groupBy("doc_id", "item_id")
-    final = held.agg(F.count_distinct("item_at").alias("held")).join(lengths, "item_id")
-    return final.where(F.col("held") >= COVERAGE * F.col("n")).select("doc_id", "item_id", (F.col("held") / F.col("n")).alias("coverage"))
+    steady = steady.select("doc_id", "item_id", F.inline("held"))
+    whole = whole_copies(docs, items.join(lengths, "item_id", "left_anti").where(F.size("tokens") > 0).select("item_id", "tokens"))
+    return coverage(steady, lengths).unionByName(whole.withColumn("coverage", F.lit(1.0)))
 
 
 def benchmark_leaks(spark, data_dir: str) -> DataFrame:

@@ -92,16 +92,27 @@ def test_terms_that_give_a_value_away_are_masked(spark):
 
 def test_leaks_survive_new_numbers_and_names_but_not_mixed_up_slots(spark):
     item = "If Anna buys 12 apples and Ben eats 5 of them then how many apples does Anna still have for the trip"
+    boxes = "7 big red boxes hold 7 old blue pens while 7 new green crates hold 7 long thin keys"
     texts = [
         "so it goes on. " + item + " and more words follow", "well " + item.replace("Anna", "Maria").replace("12", "90"),
         item.replace("Anna buys", "Maria buys"), "nothing of that kind stands in here at all but only plain words", None, "",
+        boxes.replace("7", "9"), boxes.replace("7", "1", 1).replace("7", "2", 1).replace("7", "3", 1),
     ]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, item_id string")
-    benchmark = spark.createDataFrame([(7, item), (8, None), (9, "too short")], "item_id long, text string")
-    assert {(r["doc_id"], r["item_id"]) for r in templates.leaks(docs, benchmark).collect()} == {(0, 7), (1, 7)}
+    benchmark = spark.createDataFrame([(7, item), (8, None), (9, "too short"), (10, boxes)], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in templates.leaks(docs, benchmark).collect()} == {(0, 7), (1, 7), (2, 7), (6, 10)}
     assert templates.leaks(docs.limit(0), benchmark).count() == 0 and templates.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_in_any_case_and_without_usable_windows(spark):
+    item = "If Anna buys 12 apples and Ben eats 5 of them then how many apples does Anna still have for the trip"
+    items = [(1, item), (2, "The Quick Brown Fox Jumps Over The Lazy Dog"), (3, "3 + 4 + 15 - 6 = 16"), (4, "Capital of Peru?"), (5, "?!")]
+    texts = [item.lower(), item.upper(), "see: " + items[1][1], "so 3 + 4 + 15 - 6 = 16 holds", "so 3 + 4 + 15 - 7 = 16", "the CAPITAL of Peru", "capital of all Peru"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = templates.leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 1), (1, 1), (2, 2), (3, 3), (5, 4)]
+
+
 def test_mix_meets_targets_with_whole_copies(spark):
     pick = random.Random(8)
     rows = [(i, "w " * int(pick.paretovariate(1.1) * 5), None if i % 9 == 0 else "abc"[min(i % 7, 2)]) for i in range(3000)] + [(9999, None, "d")]
