@@ -119,14 +119,19 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(small(likely.select("doc_id").distinct()), "doc_id", "left_semi")
     texts = texts.select("doc_id", tokens(F.col("text")).alias("doc_tokens"))
     hits = found.join(likely, ["doc_id", "item_id"]).withColumn("shift", F.col("at") - F.col("item_at"))
-    copies = hits.groupBy("doc_id", "item_id", "shift", "renamed").agg(F.collect_set(F.struct("item_at", "nameless")).alias("held"))
-    slots = copies.join(texts, "doc_id").join(items, "item_id")
-    places = F.array_distinct(F.flatten(F.transform("held", lambda h: F.sequence(h["item_at"], h["item_at"] + WINDOW - 1))))
-    places = F.filter(places, lambda i: F.get(F.when(F.col("renamed") == 1, F.col("named")).otherwise(F.col("folded")), i).isin(NUMBER, UNIT, NAME))
-    pairs = F.transform(places, lambda i: F.struct(F.get("tokens", i).alias("item"), F.get("doc_tokens", i + F.col("shift")).alias("doc")))
-    slots = slots.withColumn("pairs", F.array_distinct(pairs))
-    steady = slots.where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item"]))))
-    steady = steady.select("doc_id", "item_id", F.inline("held"))
+    by_copy = ["doc_id", "item_id", "shift"]
+    copies = hits.groupBy(*by_copy).agg(F.collect_list(F.struct("item_at", "renamed")).alias("held")).join(texts, "doc_id").join(items, "item_id")
+    is_slot = lambda h, i: F.get(F.when(h["renamed"] == 1, F.col("named")).otherwise(F.col("folded")), i).isin(NUMBER, UNIT, NAME)
+    slot = lambda h, i: F.struct(
+        h["item_at"].alias("item_at"), h["renamed"].alias("renamed"), F.get("tokens", i).alias("value"), F.get("doc_tokens", i + F.col("shift")).alias("meaning")
+    )
+    slots = F.transform("held", lambda h: F.transform(F.filter(F.sequence(h["item_at"], h["item_at"] + WINDOW - 1), lambda i: is_slot(h, i)), lambda i: slot(h, i)))
+    slots = materialize(copies.select(*by_copy, F.inline(F.flatten(slots))))
+    # In each copy a value means what it stands for in most windows; windows that contradict this don't count.
+    votes = slots.groupBy(*by_copy, "value", "meaning").agg(F.count("*").alias("n"))
+    usual = votes.groupBy(*by_copy, "value").agg(F.max(F.struct("n", F.col("value") == F.col("meaning"), "meaning"))["meaning"].alias("usual"))
+    wrong = slots.join(usual, [*by_copy, "value"]).where(F.col("meaning") != F.col("usual"))
+    steady = hits.join(wrong, [*by_copy, "item_at", "renamed"], "left_anti")
     whole = whole_copies(docs, items.join(lengths, "item_id", "left_anti").where(F.size("tokens") > 0).select("item_id", "tokens"))
     return coverage(steady, lengths).unionByName(whole.withColumn("coverage", F.lit(1.0)))
 

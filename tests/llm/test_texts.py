@@ -113,6 +113,13 @@ def test_leaks_are_found_in_any_case_and_without_usable_windows(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 1), (1, 1), (2, 2), (3, 3), (5, 4)]
 
 
+def test_one_deviating_slot_costs_only_its_windows(spark):
+    item = "there are 12 apples in the box and we eat some of them so that only a few are left while the other box still has 12 apples for the trip"
+    docs = spark.createDataFrame([(0, item.replace("12", "90", 1))], "doc_id long, text string")
+    found = templates.leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [r["doc_id"] for r in found] == [0] and 0.8 <= found[0]["coverage"] < 1
+
+
 def test_mix_meets_targets_with_whole_copies(spark):
     pick = random.Random(8)
     rows = [(i, "w " * int(pick.paretovariate(1.1) * 5), None if i % 9 == 0 else "abc"[min(i % 7, 2)]) for i in range(3000)] + [(9999, None, "d")]
