@@ -1,6 +1,6 @@
 """Personal data: patterns for direct identifiers, corpus statistics for what gives them away.
 
-Masking an e-mail address protects nobody if the words beside it name its owner. From all
+Masking an e-mail address protects nobody if other words of the text name its owner. From all
 documents, the co-occurrence of a term with a protected value (pointwise mutual
 information) tells how much of the value's own information the term discloses. Terms
 above a threshold are generalised to a placeholder, and above a higher one removed.
@@ -25,11 +25,8 @@ PATTERNS = {
 }
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
-#: Words on either side of a protected value that count as its context.
-CONTEXT_WORDS = 5
-CONTEXT_CHARS = 100
-#: A term must stand beside the value in so many different contexts; copies of a text are one.
-MIN_CONTEXTS = 3
+#: A term must share so many different texts with the value; copies of a text are one.
+MIN_TEXTS = 3
 GENERALISE, REMOVE = 0.8, 0.95
 BROADCAST_ROWS = 500_000
 
@@ -88,29 +85,50 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) > 1)
 
 
-def revealing_terms(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def terms(text: Column) -> Column:
+    """The distinct words of a text outside its e-mail addresses."""
+    return F.array_distinct(words(F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)))
+
+
+def small(df: DataFrame) -> DataFrame:
+    """A stored ``df``, marked for broadcasting if its rows are few."""
+    df = materialize(df)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def values_with_terms(holding: DataFrame, values: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns, value and term for each of the given values and each term in a document that holds it."""
+    held = holding.select("doc_id", F.explode("values").alias("value")).join(values, "value")
+    held = held.groupBy("doc_id").agg(F.collect_list("value").alias("held"))
+    rows = holding.join(held, "doc_id").select(*kept, "held", F.explode(terms(F.col("text"))).alias("term"))
+    return rows.select(*kept, "term", F.explode("held").alias("value"))
+
+
+def revealing_terms(docs: DataFrame, holding: DataFrame) -> DataFrame:
     """Terms that give protected values away: value, term, disclosure (share of the value's information).
 
-    docs: doc_id, text. spans: doc_id, value, before, after (the text around the value).
+    docs: doc_id, text. holding: doc_id, text, values (distinct) of the documents with protected values.
     The disclosure of value v by term t is PMI(v; t) / -log p(v), over documents: 1 if v is
     in every document that has t.
     """
-    context = F.concat(F.slice(F.reverse(words(F.col("before"))), 1, CONTEXT_WORDS), F.slice(words(F.col("after")), 1, CONTEXT_WORDS))
-    spans = spans.withColumn("terms", F.array_distinct(context))
-    values = spans.groupBy("value").agg(F.count_distinct("doc_id").alias("with_value"))
-    beside = spans.select("doc_id", "value", F.xxhash64("terms").alias("context"), F.explode("terms").alias("term"))
-    beside = beside.groupBy("value", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("both"))
-    beside = materialize(beside.where(F.col("contexts") >= MIN_CONTEXTS))
-    wanted = materialize(beside.select("term").distinct())
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
+    # Copies of a text are read once and weighted by their number.
+    copies = holding.groupBy(F.xxhash64("text").alias("copied")).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    texts = materialize(holding.join(copies.drop("copied"), "doc_id"))
+    values = texts.select("copies", F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("texts"), F.sum("copies").alias("with_value"))
+    # A value in fewer texts shares no term with enough of them.
+    values = small(values.where(F.col("texts") >= MIN_TEXTS).drop("texts"))
+    shared = values_with_terms(texts, values.select("value"), "copies").groupBy("value", "term")
+    shared = shared.agg(F.count("*").alias("texts"), F.sum("copies").alias("both"))
+    shared = materialize(shared.where(F.col("texts") >= MIN_TEXTS))
+    wanted = small(shared.select("term").distinct())
     # Counted before the join, which then sees each term once however common it is.
-    in_docs = docs.select(F.explode(F.array_distinct(words(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    in_docs = docs.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     in_docs = materialize(in_docs.join(wanted, "term"))
     total = docs.select("doc_id").count()
     known = -F.log(F.col("with_value") / total)
-    shared = F.log(F.col("both") * total / (F.col("with_value") * F.col("with_term")))
-    rated = beside.join(in_docs, "term").join(values, "value").where(known > 0)
-    return rated.select("value", "term", (shared / known).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
+    information = F.log(F.col("both") * total / (F.col("with_value") * F.col("with_term")))
+    rated = shared.join(in_docs, "term").join(values, "value").where(known > 0)
+    return rated.select("value", "term", (information / known).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -126,25 +144,22 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     based = materialize(docs.select("doc_id", base_spans(text).alias("base")))
     holding = materialize(docs.select("doc_id", text.alias("text")).join(based.where(F.size("base") > 0), "doc_id"))
-    around = holding.select("doc_id", "text", F.explode("base").alias("s")).select(
-        "doc_id", "s.value",
-        F.expr(f"substring(text, greatest(s.start - {CONTEXT_CHARS}, 0) + 1, least(s.start, {CONTEXT_CHARS}))").alias("before"),
-        F.expr(f"substring(text, s.end + 1, {CONTEXT_CHARS})").alias("after"),
-    )
-    around = materialize(around)
-    telling = materialize(revealing_terms(docs, around))
-    marked = around.select("doc_id", "value").distinct().join(telling, "value")
+    holding = holding.withColumn("values", F.array_distinct(F.transform("base", lambda s: s["value"])))
+    telling = small(revealing_terms(docs, holding))
+    marked = values_with_terms(holding, small(telling.select("value").distinct()), "doc_id").join(telling, ["value", "term"])
     marked = marked.groupBy("doc_id", "term").agg(F.max("disclosure").alias("disclosure"))
-    marked = marked.groupBy("doc_id").agg(F.collect_list(F.struct("term", "disclosure")).alias("telling"))
+    removed = F.col("disclosure") >= REMOVE
+    marked = marked.groupBy("doc_id").agg(F.collect_list(F.when(removed, F.col("term"))).alias("removed"), F.collect_list(F.when(~removed, F.col("term"))).alias("generalised"))
 
-    def places(t: Column) -> Column:
-        put = F.when(t["disclosure"] >= REMOVE, F.lit("")).otherwise(F.lit("[TERM]"))
-        pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})"), t["term"], F.lit(r"(?!\p{L})"))
-        return F.transform(matches(F.col("text"), pattern, KINDS.index("term")), lambda s: s.withField("value", put))
+    def places(chosen: str, put: str) -> Column:
+        pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(chosen, "|"), F.lit(r")(?!\p{L})"))
+        spans = F.transform(matches(F.col("text"), pattern, KINDS.index("term")), lambda s: s.withField("value", F.lit(put)))
+        return F.when(F.size(chosen) > 0, spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
     covered = lambda s: F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    terms = holding.join(marked, "doc_id").select("doc_id", F.array_sort(F.filter(F.flatten(F.transform("telling", places)), lambda s: ~covered(s))).alias("terms"))
-    return based.join(terms, "doc_id", "left").withColumn("terms", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))
+    found = F.concat(places("removed", ""), places("generalised", "[TERM]"))
+    found = holding.join(marked, "doc_id").select("doc_id", F.array_sort(F.filter(found, lambda s: ~covered(s))).alias("terms"))
+    return based.join(found, "doc_id", "left").withColumn("terms", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))
 
 
 def redact(text: Column, spans: Column) -> Column:

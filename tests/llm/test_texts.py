@@ -90,6 +90,18 @@ def test_terms_that_give_a_value_away_are_masked(spark):
     assert all(r["text"] == dict(rows)[r["doc_id"]] for r in clean if r["doc_id"] >= 6)
 
 
+def test_names_in_signatures_are_masked_but_not_words_of_copies(spark):
+    # An invented person with the same signature below different texts, and copies of one text with an invented address.
+    pick = random.Random(2)
+    words = "one two three four five six seven eight nine ten".split()
+    signed = "Zorvik one two three four five six seven z@mail.example one two three four five six"
+    rows = [(i, f"{prose(pick, words)} {signed}") for i in range(6)] + [(i, "quomble one two c@mail.example three") for i in range(6, 12)]
+    rows += [(i, prose(pick, words)) for i in range(12, 80)]
+    clean = {r["doc_id"]: r["text"] for r in sanitising.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any("Zorvik" in text for text in clean.values())
+    assert all(clean[i] == "quomble one two [EMAIL] three" for i in range(6, 12))
+
+
 def test_leaks_survive_new_numbers_and_names_but_not_mixed_up_slots(spark):
     item = "If Anna buys 12 apples and Ben eats 5 of them then how many apples does Anna still have for the trip"
     boxes = "7 big red boxes hold 7 old blue pens while 7 new green crates hold 7 long thin keys"
