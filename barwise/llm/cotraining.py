@@ -11,9 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from barwise.session import materialize
 TOKEN_BREAK = r"\s+|(?<=[\p{L}\p{N}])(?=[^\p{L}\p{N}\s])"
 LAYOUT = ("log_length", "symbol_share", "distinct_share", "words_per_line", "word_length")
 TEXT_VIEW, PAGE_VIEW = "text_view", "page_view"
+WORD_FEATURES = 2**18
 #: The bounded training sample goes through many short passes, which few tasks start faster.
 FIT_TASKS = 6
 
@@ -51,12 +51,10 @@ def with_views(docs: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def fit_vectors(rows: DataFrame, vocabulary: int) -> PipelineModel:
-    """Turns the raw inputs into a feature vector for each view; words count once, if ``rows`` often have them."""
-    return Pipeline(stages=[
-        CountVectorizer(inputCol="terms", outputCol=TEXT_VIEW, vocabSize=vocabulary, minDF=3, binary=True),
-        FeatureHasher(inputCols=["source", "lang", *LAYOUT], outputCol=PAGE_VIEW, numFeatures=1024),
-    ]).fit(rows)
+def with_vectors(rows: DataFrame) -> DataFrame:
+    """``rows`` with a feature vector for each view. Words count once and are hashed, so each has a weight, however rare."""
+    rows = HashingTF(inputCol="terms", outputCol=TEXT_VIEW, numFeatures=WORD_FEATURES, binary=True).transform(rows)
+    return FeatureHasher(inputCols=["source", "lang", *LAYOUT], outputCol=PAGE_VIEW, numFeatures=1024).transform(rows)
 
 
 def learner(view: str, label: str = "label") -> LogisticRegression:
@@ -75,17 +73,26 @@ def share(column: str, seed: int) -> Column:
     return F.pmod(F.xxhash64(column, F.lit(seed)), F.lit(1_000_000)) / 1_000_000
 
 
+def verdicts(docs: DataFrame, known: DataFrame, models: dict, surest: float) -> DataFrame:
+    """doc_id and, for each view, its label where it is sure, of all documents without a known label."""
+    rows = with_vectors(with_views(docs))
+    for model in models.values():
+        rows = model.transform(rows)
+    p = {view: vector_to_array(f"{view}_p")[1] for view in models}
+    rows = rows.select("doc_id", *[F.when(F.greatest(p[view], 1 - p[view]) >= surest, F.round(p[view])).alias(view) for view in models])
+    return rows.where(F.coalesce(*models).isNotNull()).join(known.select("doc_id"), "doc_id", "left_anti")
+
+
 def trained(
-    docs: DataFrame, labels: DataFrame, *, sample_rows: int = 20_000, rounds: int = 2, exchanged: float = 0.2,
-    surest: float = 0.95, vocabulary: int = 2**14,
+    docs: DataFrame, labels: DataFrame, *, sample_rows: int = 20_000, rounds: int = 2, surest: float = 0.95,
 ) -> Callable[..., DataFrame]:
     """Train on the labelled part of ``docs``; the returned function scores any documents.
 
     docs: doc_id, text, source, lang. labels: doc_id, good (boolean); rows with a null are
-    ignored, and a document labelled both ways isn't good. Training uses at most about
-    ``sample_rows`` labelled documents and as many unlabelled ones, chosen by a hash of
-    doc_id. In each round a view passes on, at most, the ``exchanged`` share of its pool,
-    and only verdicts of at least ``surest`` probability. Without labels of both kinds there
+    ignored, and a document labelled both ways isn't good. In each round both views judge
+    all unlabelled documents, and each passes on verdicts of at least ``surest``
+    probability. A view learns from at most about ``sample_rows`` labelled documents and as
+    many of these verdicts, chosen by a hash of doc_id. Without labels of both kinds there
     is nothing to learn: every document then scores 1.
 
     The function takes documents and names of columns to keep, and returns one row per
@@ -96,27 +103,27 @@ def trained(
     sizes = known.agg(F.count("*").alias("n"), F.sum("label").alias("good")).first()
     if not sizes["good"] or sizes["good"] == sizes["n"]:
         return lambda rows, *kept: rows.select("doc_id", *kept, F.lit(1.0).alias("score"))
-    total = docs.select("doc_id").count()
-    part = F.when(F.col("label").isNotNull(), F.lit(sample_rows / sizes["n"])).otherwise(F.lit(sample_rows / max(total - sizes["n"], 1)))
-    ids = docs.select("doc_id").join(known, "doc_id", "left").where(share("doc_id", 1) < part)
-    # At most about 2 * sample_rows ids, so a broadcast stays small and the texts need no shuffle.
-    raw = materialize(with_views(docs.join(F.broadcast(ids.select("doc_id")), "doc_id", "left_semi")).join(ids, "doc_id"))
-    to_vectors = fit_vectors(raw, vocabulary)
-    sample = materialize(to_vectors.transform(raw).select("doc_id", "label", TEXT_VIEW, PAGE_VIEW))
-    labelled, pool = sample.where("label IS NOT NULL"), sample.where("label IS NULL")
+    docs = docs.select("doc_id", "text", "source", "lang")
+
+    def sample(ids: DataFrame, *kept: str) -> DataFrame:
+        # A bounded number of ids, so a broadcast stays small and the texts need no shuffle.
+        rows = with_vectors(with_views(docs.join(F.broadcast(materialize(ids)), "doc_id"), *kept))
+        return materialize(rows.select("doc_id", *kept, TEXT_VIEW, PAGE_VIEW))
+
+    labelled = sample(known.where(share("doc_id", 1) < sample_rows / sizes["n"]), "label")
     seen, unseen = labelled.where(share("doc_id", 2) < 0.75), labelled.where(share("doc_id", 2) >= 0.75)
     seen = seen if seen.select("label").distinct().count() == 2 else labelled
     unseen = unseen if unseen.select("label").distinct().count() == 2 else labelled
 
-    taught = {TEXT_VIEW: seen, PAGE_VIEW: seen}
-    models = {view: learner(view).fit(rows.coalesce(FIT_TASKS)) for view, rows in taught.items()}
+    models = {view: learner(view).fit(seen.coalesce(FIT_TASKS)) for view in (TEXT_VIEW, PAGE_VIEW)}
     for k in range(rounds):
-        handed = pool.where(share("doc_id", 10 + k) < exchanged)
+        sure = materialize(verdicts(docs, known, models, surest))
+        n = sure.agg(*[F.count(view).alias(view) for view in models]).first()
+        chosen = {view: F.when(share("doc_id", 10 + k) < sample_rows / max(n[view], 1), F.col(view)).alias(f"by_{view}") for view in models}
+        handed = sample(sure.select("doc_id", *chosen.values()).where(F.coalesce(*[f"by_{view}" for view in models]).isNotNull()), *[f"by_{view}" for view in models])
         for giver, taker in ((TEXT_VIEW, PAGE_VIEW), (PAGE_VIEW, TEXT_VIEW)):
-            p = vector_to_array(f"{giver}_p")[1]
-            sure = models[giver].transform(handed).where(F.greatest(p, 1 - p) >= surest).withColumn("label", F.round(p))
-            taught[taker] = taught[taker].unionByName(sure.select(*sample.columns))
-        models = {view: learner(view).fit(rows.coalesce(FIT_TASKS)) for view, rows in taught.items()}
+            lesson = handed.where(F.col(f"by_{giver}").isNotNull()).withColumn("label", F.col(f"by_{giver}"))
+            models[taker] = learner(taker).fit(seen.unionByName(lesson.select(*seen.columns)).coalesce(FIT_TASKS))
 
     def margins(rows: DataFrame) -> DataFrame:
         for view in models:
@@ -127,7 +134,7 @@ def trained(
     joint = LogisticRegression(featuresCol="margins", regParam=0.001, probabilityCol="p").fit(margins(unseen))
 
     def score(rows: DataFrame, *kept: str) -> DataFrame:
-        scored = joint.transform(margins(to_vectors.transform(with_views(rows, *kept))))
+        scored = joint.transform(margins(with_vectors(with_views(rows, *kept))))
         return scored.select("doc_id", *kept, vector_to_array("p")[1].alias("score"))
 
     return score

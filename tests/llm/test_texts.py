@@ -40,6 +40,16 @@ def test_quality_is_learnt_and_rows_stay_whole(spark, docs):
     assert cotraining.keep_good(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_all_unlabelled_documents_are_judged_and_rare_words_count(docs):
+    known = docs.where("doc_id < 100").select("doc_id", (F.col("doc_id") % 4 != 3).cast("double").alias("label"))
+    rows = cotraining.with_vectors(cotraining.with_views(docs.join(known, "doc_id"), "label"))
+    models = {view: cotraining.learner(view).fit(rows) for view in (cotraining.TEXT_VIEW, cotraining.PAGE_VIEW)}
+    judged = cotraining.verdicts(docs, known, models, 0.5)
+    assert {r["doc_id"] for r in judged.collect()} == {r["doc_id"] for r in docs.where("doc_id >= 100").collect()}
+    once = docs.limit(1).withColumn("text", F.lit("singular"))
+    assert cotraining.with_vectors(cotraining.with_views(once)).first()[cotraining.TEXT_VIEW].numNonzeros() == 1
+
+
 def test_languages_of_unseen_texts(docs):
     found = {r["doc_id"]: r for r in languages.identify(docs, docs.where("doc_id < 160")).collect()}
     assert all(found[i]["lang_pred"] == ("en", "de")[i % 2] for i in range(160, 240))
