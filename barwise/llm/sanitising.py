@@ -180,19 +180,20 @@ def redact(text: Column, spans: Column) -> Column:
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
-    """``docs`` with personal data and revealing terms replaced in text; all columns and rows stay.
+    """``docs`` with personal data and revealing terms replaced in text; all columns and rows stay, whatever their names.
 
     Replacing one value can part digits that ran together and so expose another, so the
     changed texts are searched once more.
     """
     found = find_personal_data(docs.select("doc_id", "text"))
-    found = materialize(found.select(F.col("doc_id").alias("_id"), F.array_sort(F.concat("base", "terms")).alias("_spans")).where("size(_spans) > 0"))
-    spans = found.agg(F.sum(F.size("_spans"))).first()[0] or 0
-    found = F.broadcast(found) if spans <= BROADCAST_ROWS else found
-    joined = docs.join(found, docs["doc_id"] == found["_id"], "left")
-    for spans in (F.col("_spans"), base_spans(F.col("text"))):
-        joined = joined.withColumn("text", F.when(F.col("_id").isNull(), F.col("text")).otherwise(redact(F.col("text"), spans)))
-    return joined.drop("_id", "_spans")
+    found = materialize(found.select("doc_id", F.array_sort(F.concat("base", "terms")).alias("spans")).where("size(spans) > 0"))
+    size = found.agg(F.sum(F.size("spans"))).first()[0] or 0
+    found = F.broadcast(found) if size <= BROADCAST_ROWS else found
+    # The whole row travels in one column, so that no name of its columns can clash.
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")).join(found, "doc_id", "left")
+    for spans in (F.col("spans"), base_spans(F.col("text"))):
+        rows = rows.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), spans)))
+    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def written(spans: Column) -> Column:

@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,13 +42,17 @@ def test_quality_is_learnt_and_rows_stay_whole(spark, docs):
 
 
 def test_all_unlabelled_documents_are_judged_and_rare_words_count(docs):
-    known = docs.where("doc_id < 100").select("doc_id", (F.col("doc_id") % 4 != 3).cast("double").alias("label"))
-    rows = cotraining.with_vectors(cotraining.with_views(docs.join(known, "doc_id"), "label"))
-    models = {view: cotraining.learner(view).fit(rows) for view in (cotraining.TEXT_VIEW, cotraining.PAGE_VIEW)}
-    judged = cotraining.verdicts(docs, known, models, 0.5)
-    assert {r["doc_id"] for r in judged.collect()} == {r["doc_id"] for r in docs.where("doc_id >= 100").collect()}
-    once = docs.limit(1).withColumn("text", F.lit("singular"))
-    assert cotraining.with_vectors(cotraining.with_views(once)).first()[cotraining.TEXT_VIEW].numNonzeros() == 1
+    seen = cotraining.with_signs(docs.where("doc_id >= 100"))
+    models = {view: np.ones(cotraining.SIGNS, np.float32) for view in cotraining.VIEWS}
+    judged = cotraining.verdicts(seen, models, 0.5).collect()
+    assert {(r["doc_id"], r["text_view"]) for r in judged} == {(r["doc_id"], 1.0) for r in docs.where("doc_id >= 100").collect()}
+    assert [len(signs) for signs in cotraining.views("singular", None, None)] == [1, 7]
+
+
+def test_quality_without_usable_labels_keeps_everything(docs):
+    labels = docs.select((F.col("doc_id") + 5000).alias("doc_id"), (F.col("doc_id") % 2 == 0).alias("good"))
+    assert cotraining.keep_good(docs, labels).count() == docs.count()
+    assert cotraining.keep_good(docs.limit(0), labels).count() == 0
 
 
 def test_languages_of_unseen_texts(docs):
