@@ -47,7 +47,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each document as often as the mix wants it: one row per copy, numbered from 1."""
+    """Take each document as often as the mix wants it: one row per copy, numbered from 1 in ``copy``, which replaces a column of that name."""
+    docs = docs.drop("copy")
     wanted = mixing.mix(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     return docs.join(wanted, "doc_id").select(*docs.columns, "copy")
 
