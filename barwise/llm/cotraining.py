@@ -119,8 +119,8 @@ def fitted(lessons: DataFrame) -> dict[str, np.ndarray]:
     return {r["view"]: np.frombuffer(r["w"], np.float32) for r in lessons.groupBy("view").applyInPandas(run, "view string, w binary").collect()}
 
 
-def verdicts(unlabelled: DataFrame, models: dict[str, np.ndarray], surest: float) -> DataFrame:
-    """doc_id and, for each view, its label where it is sure, for all ``unlabelled`` documents."""
+def verdicts(stored: DataFrame, models: dict[str, np.ndarray], surest: float) -> DataFrame:
+    """doc_id and, for each view, its label where it is sure, for all ``stored`` documents."""
     least = np.log(surest / (1 - surest))
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,7 +131,7 @@ def verdicts(unlabelled: DataFrame, models: dict[str, np.ndarray], surest: float
                 found[view] = np.where(np.abs(m) >= least, m > 0, np.nan)
             yield pd.DataFrame(found)
 
-    judged = unlabelled.select("doc_id", *VIEWS).mapInPandas(judge, "doc_id long, text_view double, page_view double")
+    judged = stored.select("doc_id", *VIEWS).mapInPandas(judge, "doc_id long, text_view double, page_view double")
     return judged.select("doc_id", *[F.nanvl(view, F.lit(None)).alias(view) for view in VIEWS])
 
 
@@ -153,13 +153,13 @@ def trained(
     known = labels.where(F.col("doc_id").isNotNull() & F.col("good").isNotNull()).select("doc_id", F.col("good").cast("double").alias("label"))
     known = known.groupBy("doc_id").agg(F.min("label").alias("label"))
     stored = materialize(with_signs(docs.where("doc_id is not null")))
-    labelled = stored.join(known, "doc_id")
-    sizes = labelled.agg(F.count("*").alias("n"), F.sum("label").alias("good")).first()
+    # Only ids meet in large joins; signs are looked up for bounded samples, so they are never shuffled.
+    known = materialize(stored.select("doc_id").join(known, "doc_id"))
+    sizes = known.agg(F.count("*").alias("n"), F.sum("label").alias("good")).first()
     if not sizes["good"] or sizes["good"] == sizes["n"]:
         return lambda text, source, lang: F.lit(1.0)
-    unlabelled = stored.join(known, "doc_id", "left_anti")
 
-    labelled = materialize(labelled.where(share("doc_id", 1) < sample_rows / sizes["n"]))
+    labelled = materialize(stored.join(F.broadcast(known.where(share("doc_id", 1) < sample_rows / sizes["n"])), "doc_id"))
     first, rest = labelled.where(share("doc_id", 2) < 0.75), labelled.where(share("doc_id", 2) >= 0.75)
     first = first if first.select("label").distinct().count() == 2 else labelled
     rest = rest if rest.select("label").distinct().count() == 2 else labelled
@@ -170,10 +170,11 @@ def trained(
     own = lessons(first, VIEWS[0]).unionByName(lessons(first, VIEWS[1]))
     models = fitted(own)
     for k in range(rounds):
-        sure = materialize(verdicts(unlabelled, models, surest).where(F.coalesce(*VIEWS).isNotNull()))
+        sure = verdicts(stored, models, surest).where(F.coalesce(*VIEWS).isNotNull())
+        sure = materialize(sure.join(known.select("doc_id"), "doc_id", "left_anti"))
         n = sure.agg(*[F.count(view).alias(view) for view in VIEWS]).first()
         chosen = sure.select("doc_id", *[F.when(share("doc_id", 10 + k) < sample_rows / max(n[view], 1), F.col(view)).alias(f"by_{view}") for view in VIEWS])
-        handed = unlabelled.join(chosen.where(F.coalesce("by_text_view", "by_page_view").isNotNull()), "doc_id")
+        handed = stored.join(F.broadcast(chosen.where(F.coalesce("by_text_view", "by_page_view").isNotNull())), "doc_id")
         models = fitted(own.unionByName(lessons(handed, "page_view", "by_text_view")).unionByName(lessons(handed, "text_view", "by_page_view")))
 
     held = rest.select("label", *VIEWS).toPandas()
