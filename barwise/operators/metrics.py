@@ -7,14 +7,18 @@ through ``try_divide``, so a constant column gives null instead of an error.
 
 from __future__ import annotations
 
-import itertools
-import json
+from collections.abc import Iterator
 from typing import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barwise.operators.moments import correlations, moments, unpacked
+
 METRICS = ("count", "sign_accuracy", "correlation", "mse")
 
 
@@ -109,58 +113,44 @@ def return_histogram(df: DataFrame, value: str, keys: Sequence[str] = ("symbol",
 def correlation_matrix(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Absolute Pearson correlation of every ordered pair of ``columns``, per key, as long rows.
 
-    Rows where any of the columns is missing are left out. Two passes, the stable
-    textbook method: the first aggregate gives each key's column means, the second
-    sums the products of deviations from those means (plain sums, so map-side
-    partial aggregation and code generation apply). The packed sums of one key are
-    then unpacked through a literal array of (a, b, slot) triples, so the plan
-    holds a handful of expressions instead of one per pair. A column with zero
-    variance has null correlations.
+    Rows where any of the columns is missing are left out. One pass gives the moments of
+    all columns, however many there are. A constant column has null correlations.
 
     Output: (keys, feature_a, feature_b, abs_corr) for all len(columns)**2 pairs.
     """
+    keys, names = list(keys), list(columns)
+
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (_, row), found in zip(batch.iterrows(), unpacked(batch)):
+                k = len(names)
+                yield pd.DataFrame({
+                    **{key: [row[key]] * k**2 for key in keys}, "feature_a": np.repeat(names, k), "feature_b": np.tile(names, k),
+                    "abs_corr": np.abs(correlations(found)).ravel(),
+                })
+
+    fields = T.StructType([df.schema[key] for key in keys]).add("feature_a", "string").add("feature_b", "string").add("abs_corr", "double")
+    found = moments(df, names, keys).mapInPandas(pairs, fields)
+    return found.withColumn("abs_corr", F.nanvl("abs_corr", F.lit(None)))
+
+
+def exact_median(df: DataFrame, value: str, keys: Sequence[str], out: str = "median") -> DataFrame:
+    """Median of ``value`` per group (mean of the middle two if even), for groups of any size.
+
+    Approximate quantiles just below and above the middle frame it; rows below the frame
+    are counted, and only the few distinct values inside are put in order.
+    """
     keys = list(keys)
-    cols = list(columns)
-    k = len(cols)
-    rows = df.select(*keys, *cols).na.drop(how="any", subset=cols)
-    means = rows.groupBy(*keys).agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)])
-    if keys:
-        centred = rows.join(means, keys)
-        dev = [F.col(c) - F.col(f"_m{i}") for i, c in enumerate(cols)]
-    else:
-        # Without keys the means are one short row: k numbers become literals.
-        m = means.first()
-        dev = [F.col(c) - F.lit(m[f"_m{i}"]) for i, c in enumerate(cols)]
-        centred = rows
-    slots = [(i, j) for i in range(k) for j in range(i, k)]
-    slot_of = {ij: n for n, ij in enumerate(slots)}
-    sums = centred.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.array(*[F.sum(dev[i]) for i in range(k)]).alias("_s"),
-        F.array(*[F.sum(dev[i] * dev[j]) for i, j in slots]).alias("_p"),
-    )
-    triples = [[i, j, slot_of[(min(i, j), max(i, j))], slot_of[(i, i)], slot_of[(j, j)]] for i in range(k) for j in range(k)]
-    e = F.col("_e")
-    n = F.col("_n").cast("double")
-
-    def at(arr: str, idx: Column) -> Column:
-        return F.element_at(F.col(arr), idx + 1)
-
-    def co(slot: Column, i: Column, j: Column) -> Column:
-        return at("_p", slot) - at("_s", i) * at("_s", j) / n
-
-    cov = co(e[2], e[0], e[1])
-    var_a, var_b = co(e[3], e[0], e[0]), co(e[4], e[1], e[1])
-    corr = F.when((n > 1) & (var_a > 0) & (var_b > 0), cov / F.sqrt(var_a * var_b))
-    names = F.lit(cols)
-    # One string literal that the optimizer folds into a constant array.
-    table = F.from_json(F.lit(json.dumps(triples)), "array<array<int>>")
-    return sums.select(*keys, "_n", "_s", "_p", F.explode(table).alias("_e")).select(
-        *keys,
-        F.element_at(names, e[0] + 1).alias("feature_a"),
-        F.element_at(names, e[1] + 1).alias("feature_b"),
-        F.when(corr.isNotNull(), F.least(F.abs(corr), F.lit(1.0))).alias("abs_corr"),
-    )
+    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    frame = rows.groupBy(*keys).agg(F.count("*").alias("_n"), F.percentile_approx("_v", [0.499, 0.501], 10_000).alias("_q"))
+    framed = rows.join(frame, keys).where(F.col("_v") <= F.col("_q")[1])
+    below = F.col("_v") < F.col("_q")[0]
+    # All rows below the frame fall into one group with a null value.
+    counts = framed.groupBy(*keys, "_n", F.when(~below, F.col("_v")).alias("_v")).agg(F.count("*").alias("_c"))
+    upto = F.sum("_c").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_v")))
+    placed = counts.withColumn("_end", upto).withColumn("_start", F.col("_end") - F.col("_c"))
+    middle = lambda rank: F.max(F.when((F.col("_start") <= rank) & (rank < F.col("_end")), F.col("_v")))
+    return placed.groupBy(*keys).agg(((middle(F.expr("(_n - 1) div 2")) + middle(F.expr("_n div 2"))) / 2).alias(out))
 
 
 def redundant_pairs(matrix: DataFrame, threshold: float = 0.8) -> DataFrame:

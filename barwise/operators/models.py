@@ -1,9 +1,8 @@
 """Regression models trained and applied on Spark.
 
-* Linear least squares is solved from one aggregate per group: means and the
-  sample covariances of label and features (numerically stable merges). The
-  small moment rows are solved with NumPy inside ``mapInPandas``, standardised so
-  that features of very different scales stay well conditioned.
+* Linear least squares is solved from the merged moments of label and features
+  (see ``moments``), standardised so that features of very different scales stay
+  well conditioned.
 * A stored linear model is a handful of weights; scoring turns them into one
   Column expression, so it runs inside whole-stage code generation.
 * Boosted trees use MLlib's ``GBTRegressor``.
@@ -26,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barwise.operators.moments import moments, solve
+
 # Functions of this module run inside Python workers; ship them by value with their
 # closures so executors need only PySpark, NumPy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,41 +37,6 @@ INTERCEPT = "(intercept)"
 # ---------------------------------------------------------------- linear least squares
 
 
-def _moment_aggs(label: str, features: Sequence[str]) -> list[Column]:
-    cols = [label, *features]
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.avg(F.col(c)).alias(f"_m{i}") for i, c in enumerate(cols)]
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            aggs.append(F.covar_samp(F.col(cols[i]), F.col(cols[j])).alias(f"_c{i}_{j}"))
-    return aggs
-
-
-def _solve_moments(row: pd.Series, k: int) -> tuple[np.ndarray | None, float | None]:
-    """Coefficients (k features) and intercept from one moment row; None when singular."""
-    n = int(row["_n"])
-    if n <= k:
-        return None, None
-    cov = np.empty((k + 1, k + 1))
-    for i in range(k + 1):
-        for j in range(i, k + 1):
-            v = row[f"_c{i}_{j}"]
-            cov[i, j] = cov[j, i] = np.nan if v is None else float(v)
-    if not np.all(np.isfinite(cov)):
-        return None, None
-    sxx, sxy = cov[1:, 1:], cov[1:, 0]
-    sd = np.sqrt(np.diag(sxx))
-    if np.any(sd <= 0):
-        return None, None
-    corr = sxx / np.outer(sd, sd)
-    if np.linalg.cond(corr) > 1e12:
-        return None, None
-    beta = np.linalg.solve(corr, sxy / sd) / sd
-    means = np.array([float(row[f"_m{i}"]) for i in range(k + 1)])
-    intercept = means[0] - float(beta @ means[1:])
-    return beta, intercept
-
-
 def fit_ols(
     df: DataFrame,
     label: str,
@@ -84,27 +50,22 @@ def fit_ols(
     ``(intercept)``. A singular group gets null coefficients, or fails the job when
     ``fail_on_singular``.
     """
-    keys = list(keys)
-    features = list(features)
-    k = len(features)
-    moments = df.where(F.col(label).isNotNull()).groupBy(*keys).agg(*_moment_aggs(label, features))
-    key_fields = [f for f in moments.schema.fields if f.name in keys]
-    schema = T.StructType([*key_fields, T.StructField("term", T.StringType()), T.StructField("coefficient", T.DoubleType())])
-    terms = [INTERCEPT, *features]
-
-    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for _, row in pdf.iterrows():
-                beta, b0 = _solve_moments(row, k)
-                if beta is None and fail_on_singular:
-                    raise ValueError("least-squares fit is singular: the feature matrix does not have full rank")
-                vals = [None] * (k + 1) if beta is None else [b0, *beta.tolist()]
-                for term, v in zip(terms, vals):
-                    out.append({**{c: row[c] for c in keys}, "term": term, "coefficient": v})
-            yield pd.DataFrame(out, columns=[*keys, "term", "coefficient"])
-
-    return moments.mapInPandas(solve, schema)
+    keys, features = list(keys), list(features)
+    fitted = solve(moments(df, [label, *features], keys), keys)
+    weights = F.coalesce("weights", F.array_repeat(F.lit(None).cast("double"), len(features) + 1))
+    if fail_on_singular:
+        failure = F.raise_error(F.lit("least-squares fit is singular: the feature matrix does not have full rank"))
+        weights = F.coalesce("weights", failure.cast("array<double>"))
+    terms = F.array(*[F.lit(term) for term in (INTERCEPT, *features)])
+    return fitted.select(*keys, F.explode(F.arrays_zip(terms.alias("term"), weights.alias("coefficient"))).alias("_t")).select(*keys, "_t.*")
+
+
+def weighted_sum(weights: Column, features: Sequence[str]) -> Column:
+    """Prediction of a linear model from its weights (intercept first) and feature columns."""
+    total = weights[0]
+    for k, feature in enumerate(features, 1):
+        total = total + weights[k] * F.col(feature)
+    return total
 
 
 def coefficients_wide(coefs: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
