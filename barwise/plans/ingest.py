@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barwise.operators.models import LinearModel
 from barwise.plans.common import BAR_OUT, clean, labelled_rows, preset_features, scored_linear, stored_linear_model
@@ -47,7 +48,7 @@ def ingest_bar_files(spark: SparkSession, data_dir: str, out_path: str | None =
     path = out_path or f"{new_run_dir(spark, 'ingest_bar_files')}/bars"
     bars = clean(spark, data_dir).select(*DAY_BARS)
     write_bar_table(bars, path)
-    return spark.read.parquet(path).select(*DAY_BARS)
+    return spark.read.schema(bars.schema).parquet(path).select(*DAY_BARS)
 
 
 def write_daily_bars(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -80,7 +81,7 @@ def klines_to_daily_files(
     pages = read_kline_pages(spark, data_dir)
     if symbol is not None:
         pages = pages.where(F.col("symbol") == symbol)
-    bars, bad = parse_klines(pages)
+    bars, bad = parse_klines(pages, need_trades=False)
     bars = bars.withColumn("date", F.to_date("date_time"))
     if start_date is not None:
         bars = bars.where(F.col("date") >= F.lit(start_date).cast("date"))
@@ -243,11 +244,18 @@ def upsert_bars(spark: SparkSession, path: str, updates: DataFrame) -> None:
     Merging the same updates again changes nothing.
     """
     updates = updates.withColumn("date", F.to_date("date_time"))
-    touched = spark.read.parquet(path).join(updates.select("date").distinct(), "date", "left_semi")
+    touched = _read_versions(spark, path, updates).join(updates.select("date").distinct(), "date", "left_semi")
     # Stored first: the write below replaces the partitions that this reads.
     _write_versions(materialize(merge_latest(touched.drop("date"), updates.drop("date"))), path)
 
 
+def _read_versions(spark: SparkSession, path: str, versions: DataFrame) -> DataFrame:
+    """The stored table at ``path``, also if it has no rows yet; ``versions`` has the columns that were merged into it."""
+    fields = T.StructType([versions.schema[c] for c in ("symbol", "date_time", *VALUES, "ingested_at", "line_no")])
+    fields.add("seen", T.ArrayType(versions.schema["ingested_at"].dataType)).add("date", "date")
+    return spark.read.schema(fields).parquet(path)
+
+
 def _write_versions(merged: DataFrame, path: str) -> None:
     days = merged.withColumn("date", F.to_date("date_time")).repartition("date", F.pmod(F.xxhash64("symbol"), F.lit(8)))
     days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
@@ -264,6 +272,6 @@ def upsert_bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     empty = target.limit(0).withColumn("seen", F.array("ingested_at"))
     _write_versions(merge_latest(empty, target), path)
     upsert_bars(spark, path, source)
-    return spark.read.parquet(path).select(
+    return _read_versions(spark, path, source).select(
         "symbol", "date_time", "open", "high", "low", "close", "volume", "ingested_at", F.size("seen").cast("bigint").alias("version")
     )

@@ -62,16 +62,17 @@ def klines_from_pages(parsed: DataFrame) -> DataFrame:
     return typed.where(cond)
 
 
-def normalize_klines(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def normalize_klines(pages: DataFrame, need_trades: bool = True) -> tuple[DataFrame, DataFrame]:
     """Typed 1-minute bars, one per (symbol, minute), and the count of unparsable pages.
 
     Copies of a kline from overlapping or re-fetched pages carry equal values and
-    collapse to one row; zero-volume klines are kept.
+    collapse to one row; zero-volume klines are kept. ``need_trades`` leaves out klines
+    without a readable trade count.
     """
     parsed = parse_pages(pages)
     bars = (
         klines_from_pages(parsed)
-        .where("n_trades IS NOT NULL")
+        .where(F.col("n_trades").isNotNull() | F.lit(not need_trades))
         .groupBy("symbol", "date_time")
         .agg(*[F.min(c).alias(c) for c in ("open", "high", "low", "close", "volume", "n_trades")])
     )

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.sources.klines import KLINE_PAGE_SCHEMA, klines_from_pages, parse_pages
+from barwise.streaming.files import arriving, process_new
 
 BAR_FIELDS = "symbol string, date_time timestamp_ntz, open double, high double, low double, close double, volume double, n_trades bigint"
 VALUE_COLUMNS = ("open", "high", "low", "close", "volume", "n_trades")
@@ -41,6 +42,7 @@ def _upsert(table_dir: str):
             ).parquet(f"{table_dir}/quarantine/batch_id={batch_id}")
             bars = (
                 klines_from_pages(parsed)
+                .where("n_trades IS NOT NULL")
                 .groupBy("symbol", "date_time")
                 .agg(*[F.min(c).alias(c) for c in VALUE_COLUMNS])
                 .persist()
@@ -64,16 +66,9 @@ def _upsert(table_dir: str):
     return write
 
 
-def run_kline_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
+def run_kline_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int | None = None) -> None:
     """Ingest every page file now in ``source_dir`` and stop; resumes from ``checkpoint_dir`` when run again."""
-    stream = spark.readStream.schema(KLINE_PAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    query = (
-        stream.writeStream.foreachBatch(_upsert(table_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    process_new(arriving(spark, KLINE_PAGE_SCHEMA, source_dir, files_per_batch), _upsert(table_dir), checkpoint_dir)
 
 
 def read_ingested_bars(spark: SparkSession, table_dir: str) -> DataFrame:

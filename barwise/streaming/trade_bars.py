@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barwise.sources.trades import TRADE_SCHEMA
+from barwise.streaming.files import arriving, process_new
 
 BAR_FIELDS = "symbol string, date_time timestamp_ntz, open double, high double, low double, close double, volume double, n_trades bigint"
 UPDATE_SCHEMA = T.StructType(
@@ -120,18 +121,15 @@ def _write_updates(table_dir: str):
 
 
 def run_trade_bars(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 1, lateness_minutes: int = 10
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int | None = None, lateness_minutes: int = 10
 ) -> None:
-    """Process every trade file now in ``source_dir`` and stop; resumes from ``checkpoint_dir`` when run again."""
-    stream = spark.readStream.schema(TRADE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    query = (
-        minute_bar_updates(stream, lateness_minutes)
-        .writeStream.foreachBatch(_write_updates(table_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Process every trade file now in ``source_dir`` and stop; resumes from ``checkpoint_dir`` when run again.
+
+    What was dropped as late is counted next to the bars; see ``read_late_counts``.
+    """
+    stream = arriving(spark, TRADE_SCHEMA, source_dir, files_per_batch)
+    process_new(minute_bar_updates(stream, lateness_minutes), _write_updates(table_dir), checkpoint_dir)
+    run_delivery_counts(spark, source_dir, f"{table_dir}/deliveries", f"{checkpoint_dir}-deliveries", files_per_batch, lateness_minutes)
 
 
 def read_trade_bars(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -150,17 +148,11 @@ def _write_deliveries(table_dir: str, lateness_minutes: int):
 
 
 def run_delivery_counts(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 1, lateness_minutes: int = 10
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int | None = None, lateness_minutes: int = 10
 ) -> None:
     """Count the deliveries of each trade now in ``source_dir`` and stop; resumes from ``checkpoint_dir`` when run again."""
-    stream = spark.readStream.schema(TRADE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    query = (
-        stream.writeStream.foreachBatch(_write_deliveries(table_dir, lateness_minutes))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    stream = arriving(spark, TRADE_SCHEMA, source_dir, files_per_batch)
+    process_new(stream, _write_deliveries(table_dir, lateness_minutes), checkpoint_dir)
 
 
 def read_late_counts(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from barwise.plans import features, ingest
 from barwise.plans.common import clean
+from barwise.session import new_run_dir
 from barwise.sources.bars import read_bar_folder
+from barwise.sources.klines import KLINE_PAGE_SCHEMA
 from barwise.sources.trades import TRADE_SCHEMA
 from barwise.streaming.trade_bars import read_late_counts, run_delivery_counts
 
@@ -83,3 +85,27 @@ def test_late_deliveries_count_once_after_a_restart(spark, tmp_path):
     run_delivery_counts(spark, str(tmp_path / "feed"), str(tmp_path / "table"), str(tmp_path / "checkpoint"))
     got = {r[0]: tuple(r)[1:] for r in read_late_counts(spark, str(tmp_path / "table")).collect()}
     assert got == {"A": (4, 2, 3, 1), "B": (1, 0, 1, 0)}
+
+
+def _folder_with(spark, rows):
+    folder = new_run_dir(spark, "test-bars")
+    fields = "source_file string, line_no int, symbol string, date_time string, open double, high double, low double, close double, volume double, ingested_at timestamp"
+    spark.createDataFrame(rows, fields).write.parquet(f"{folder}/minute_bars.parquet")
+    return folder
+
+
+def test_empty_bar_tables_and_symbols_of_digits(spark):
+    empty = _folder_with(spark, [])
+    assert ingest.ingest_bar_files(spark, empty).count() == 0
+    assert ingest.upsert_bar_corrections(spark, empty).count() == 0
+    line = ("00700_2024-01-02.csv", 1, "00700", "2024-01-02 03:04:00", 1.0, 2.0, 1.0, 2.0, 5.0, dt.datetime(2024, 2, 1))
+    assert ingest.ingest_bar_files(spark, _folder_with(spark, [line])).first()["symbol"] == "00700"
+
+
+def test_klines_without_a_trade_count_reach_the_daily_files(spark):
+    folder = new_run_dir(spark, "test-klines")
+    klines = '[[60000,"1","2","1","2","5"],[120000,"1","2","1","2","5",0,"1","x"],[180000,"1","2","1","2","5",0,"1",7]]'
+    pages = [(1, "AAA", "1m", 0, dt.datetime(2024, 1, 1), klines)]
+    spark.createDataFrame(pages, KLINE_PAGE_SCHEMA).write.parquet(f"{folder}/kline_pages.parquet")
+    assert ingest.klines_to_daily_files(spark, folder).count() == 3
+    assert ingest.normalize_klines(spark, folder).count() == 1
