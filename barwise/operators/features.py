@@ -13,7 +13,7 @@ requested, so asking for two features costs two features.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from typing import Callable, Iterable, Sequence
+from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,23 +119,9 @@ class FeatureParams:
     adx_min_periods: int = 15
 
 
-_CUSTOM: dict[str, Callable[[], Column]] = {}
-
-
-def register_feature(name: str, builder: Callable[[], Column]) -> None:
-    """Register a row-level feature built from bar columns and catalogue features.
-
-    ``builder`` returns a Column; it is evaluated on the finished feature rows, so
-    it may refer to any catalogue feature by name.
-    """
-    if name in FEATURE_NAMES or name in INTERMEDIATE_NAMES:
-        raise ValueError(f"feature {name} already exists")
-    _CUSTOM[name] = builder
-
-
 def available_features() -> list[str]:
-    """Every name ``add_features`` accepts: catalogue, intermediates and registered features."""
-    return [*FEATURE_NAMES, *INTERMEDIATE_NAMES, *_CUSTOM]
+    """Every name ``add_features`` accepts: catalogue features and intermediates."""
+    return [*FEATURE_NAMES, *INTERMEDIATE_NAMES]
 
 
 def resolve_names(names: Iterable[str]) -> list[str]:
@@ -313,9 +299,6 @@ def feature_frame(
     require_ohlcv(bars)
     names = resolve_names(names)
     want = set(names)
-    for name in names:
-        if name in _CUSTOM:
-            want |= set(FEATURE_NAMES)
     keys = list(keys)
     base_cols = [c for c in bars.columns if c != POS]
     indexed = bars if POS in bars.columns else row_index(bars, keys)
@@ -344,12 +327,7 @@ def feature_frame(
             plain = F.col("_plain_cnt_before") + F.col("_plain_run") >= p.adx_min_periods
             own = own.withColumn("ewm_dx", F.when(plain, F.coalesce("_ewm_raw", "_ewm_raw_before")))
 
-    catalogue = [n for n in names if n not in _CUSTOM]
-    out = own.select(*base_cols, POS, *catalogue)
-    for name in names:
-        if name in _CUSTOM:
-            out = out.withColumn(name, _CUSTOM[name]())
-    return out.select(*base_cols, POS, *names)
+    return own.select(*base_cols, POS, *names)
 
 
 def add_features(

@@ -7,15 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.functions.scalar import bps
+from barwise.functions.scalar import bps, safe_div
 from barwise.operators.asof import last_before
+from barwise.operators.features import feature_table
 from barwise.operators.labels import chronological_split, lead_values
-from barwise.operators.metrics import evaluate, exact_median
+from barwise.operators.long_windows import Rolling
+from barwise.operators.metrics import evaluate, evaluate_splits, exact_median
 from barwise.operators.models import weighted_sum
 from barwise.operators.moments import merged, moments, solve
+from barwise.operators.own_features import Earlier, Formula, OwnFeatures
 from barwise.operators.series import row_index
 from barwise.operators.walk_forward import models_by_day
-from barwise.plans.common import indexed_complete_rows, labelled_rows, preset_features
+from barwise.plans.common import indexed_bars, indexed_complete_rows, labelled_rows, preset_features
 from barwise.session import materialize
 from barwise.sources.trades import read_trades
 
@@ -82,16 +85,19 @@ def segmented_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.groupBy("symbol", "grouping", "segment").agg(*counts, *metrics)
 
 
-def compare_fits(rows: DataFrame, features: Sequence[str], fits: dict[str, DataFrame]) -> DataFrame:
+def compare_fits(rows: DataFrame, features: Sequence[str], fits: dict[str, DataFrame], train_mse: bool = False) -> DataFrame:
     """Counts of each symbol's splits, and each fit's metrics on its test rows (``{fit}_{metric}``).
 
-    ``fits``: weights per symbol, intercept first, for ``features``.
+    ``fits``: weights per symbol, intercept first, for ``features``. ``train_mse`` adds the
+    error on the train rows.
     """
     table = rows.groupBy("symbol").agg(*[F.count_if(F.col("split") == split).alias(f"{split}_count") for split in ("train", "test")])
     for name, weights in fits.items():
-        scored = rows.where("split = 'test'").join(weights, "symbol").withColumn("prediction", weighted_sum(F.col("weights"), features))
-        found = evaluate(scored, keys=["symbol"])
-        table = table.join(found.select("symbol", *[F.col(m).alias(f"{name}_{m}") for m in METRICS]), "symbol", "left")
+        scored = rows.join(weights, "symbol").withColumn("prediction", weighted_sum(F.col("weights"), features))
+        found = evaluate_splits(scored, keys=["symbol"])
+        shown = {"train_mse": f"{name}_train_mse"} if train_mse else {}
+        shown |= {f"test_{m}": f"{name}_{m}" for m in METRICS}
+        table = table.join(found.select("symbol", *[F.col(m).alias(out) for m, out in shown.items()]), "symbol", "left")
     return table
 
 
@@ -118,3 +124,28 @@ def market_feature_experiment(spark: SparkSession, data_dir: str, leader: str =
     base = base.withColumn("weights", F.concat("weights", F.array(F.lit(0.0))))
     market = solve(found, ["symbol"], optional=[len(columns) - 1])
     return compare_fits(left, columns[1:], {"base": base, "market": market})
+
+
+def long_window_experiment(spark: SparkSession, data_dir: str, rows_back: int = 1440) -> DataFrame:
+    """Whether features over the last day of bars improve the forecast, next to the same ones over an hour."""
+    features = preset_features(spark, data_dir, "core13")
+    own = OwnFeatures()
+    for name, definition in {
+        "high_of_day": Rolling("max", "high", rows_back), "low_of_day": Rolling("min", "low", rows_back), "before": Earlier("close", rows_back),
+        **{f"{value}_{stat}": Rolling(stat, value, rows_back) for value in ("close", "volume") for stat in ("mean", "std")},
+        "day_draw_down": Formula(("close", "high_of_day"), bps), "day_draw_up": Formula(("close", "low_of_day"), bps), "day_price_chg": Formula(("close", "before"), bps),
+        "day_chg_std": Rolling("std", "close_pct", rows_back),
+        **{f"day_z_{'price' if value == 'close' else value}": Formula((value, f"{value}_mean", f"{value}_std"), lambda x, mean, std: safe_div(x - mean, std)) for value in ("close", "volume")},
+    }.items():
+        own.register(name, definition)
+    longer = [f.replace("60m_", "day_") for f in features if f.startswith("60m_")]
+    bars = indexed_bars(spark, data_dir)
+    added = own.add_to(bars, longer).select("symbol", "date_time", *longer)
+    rows = with_outcomes(materialize(row_index(materialize(feature_table(bars)), out="u")), HORIZON).join(added, ["symbol", "date_time"])
+    rows = materialize(rows.select("symbol", "date_time", "label", *features, *longer).na.drop(subset=longer))
+    rows = materialize(chronological_split(row_index(rows, out="u"), 0.6))
+    columns = ["label", *features, *longer]
+    found = materialize(moments(rows.where("split = 'train'"), columns, ["symbol"]))
+    base = solve(found, ["symbol"], used=range(len(features) + 1))
+    base = base.withColumn("weights", F.concat("weights", F.array_repeat(F.lit(0.0), len(longer))))
+    return compare_fits(rows, columns[1:], {"base": base, "long": solve(found, ["symbol"])}, train_mse=True)

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.functions.scalar import safe_div
 from barwise.operators.features import FEATURE_NAMES, add_features, drop_incomplete
 from barwise.operators.labels import candle_direction
 from barwise.operators.series import row_index as index_rows
+from barwise.operators.long_windows import Rolling
+from barwise.operators.own_features import Earlier, Formula, OwnFeatures
 from barwise.plans.common import BAR_OUT, clean, complete_rows, features_of, indexed_bars, preset_features
 from barwise.session import new_run_dir
 from barwise.sources.bars import filter_traded as keep_traded
@@ -217,3 +220,22 @@ def select_range(spark: SparkSession, data_dir: str, symbol: str | None = None,
     file = F.col("source_file")
     lines = raw_bar_lines(spark, data_dir).where(file.startswith(f"{symbol}_") | file.contains(f"/{symbol}_"))
     return bars_in_range(clean_bars(lines), symbol, start_date, end_date).select(*BAR_OUT)
+
+
+def swing_features() -> OwnFeatures:
+    """How far the hour's range is from its usual width, how that turns, and the day's highest strength index."""
+    own = OwnFeatures()
+    own.register("swing", Formula(("60m_draw_up", "60m_draw_down"), lambda up, down: up - down))
+    own.register("swing_mean", Rolling("mean", "swing", 240))
+    own.register("swing_std", Rolling("std", "swing", 240))
+    own.register("swing_score", Formula(("swing", "swing_mean", "swing_std"), lambda x, mean, std: safe_div(x - mean, std)))
+    own.register("swing_before", Earlier("swing_score", 5))
+    own.register("swing_turn", Formula(("swing_score", "swing_before"), lambda now, before: now - before))
+    own.register("rsi_peak", Rolling("max", "rsi", 1440))
+    return own
+
+
+def own_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two of the swing features next to the directional index, for every clean bar."""
+    found = swing_features().add_to(indexed_bars(spark, data_dir), ["swing_turn", "rsi_peak", "adx"])
+    return found.select("symbol", "date_time", "swing_turn", "rsi_peak", "adx")
