@@ -116,8 +116,12 @@ def train(labelled: DataFrame, *, per_language: int = 1000) -> tuple[list[str],
     if kept:
         s, y = np.array([r["s"] for r in kept]), np.searchsorted(names, [r["lang"] for r in kept])
 
+        # No finite sample shows that errors never happen: one more text of each language counts as mistaken.
+        doubt = len(names) / (len(y) + len(names))
+
         def loss(t: float) -> float:
-            return float(np.mean(np.logaddexp.reduce(s / t, axis=1) - s[np.arange(len(y)), y] / t))
+            right = (1 - doubt) * s[np.arange(len(y)), y] + doubt * s.mean(1)
+            return float(np.mean(np.logaddexp.reduce(s / t, axis=1) - right / t))
 
         heat = min(np.geomspace(0.02, 20, 120), key=loss)
 

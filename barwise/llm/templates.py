@@ -18,6 +18,8 @@ MIN_PLAIN_WORDS = 3
 COVERAGE = 0.8
 #: Tables of at most so many rows of a few numbers each are sent to every executor.
 BROADCAST_ROWS = 500_000
+#: Items with fewer words and numbers stand in many texts by chance.
+LEAST_WORDS = 3
 
 #: Placeholders are private-use characters, which texts do not contain.
 NUMBER, UNIT, NAME = "\ue001", "\ue002", "\ue003"
@@ -97,7 +99,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     with other names, or with the same words in any case. Windows with fewer than
     ``MIN_PLAIN_WORDS`` plain words say too little and are left out; an item without any
     other window (mostly numbers, or under five words) is held where all its words and
-    numbers stand in one piece. Items without words are never found. Repeated items are each
+    numbers stand in one piece. Items of fewer than ``LEAST_WORDS`` words are no evidence and never found. Repeated items are each
     reported.
 
     Returns one row per document and item: doc_id, item_id, coverage.
@@ -132,7 +134,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     usual = votes.groupBy(*by_copy, "value").agg(F.max(F.struct("n", F.col("value") == F.col("meaning"), "meaning"))["meaning"].alias("usual"))
     wrong = slots.join(usual, [*by_copy, "value"]).where(F.col("meaning") != F.col("usual"))
     steady = hits.join(wrong, [*by_copy, "item_at", "renamed"], "left_anti")
-    whole = whole_copies(docs, items.join(lengths, "item_id", "left_anti").where(F.size("tokens") > 0).select("item_id", "tokens"))
+    whole = whole_copies(docs, items.join(lengths, "item_id", "left_anti").where(F.size("tokens") >= LEAST_WORDS).select("item_id", "tokens"))
     return coverage(steady, lengths).unionByName(whole.withColumn("coverage", F.lit(1.0)))
 
 

@@ -190,3 +190,19 @@ def test_revisits_take_the_latest_earlier_response(spark):
         2: (1, "resolved"), 4: (1, "resolved"), 5: (None, "changed"), 6: (None, "no earlier response"),
     }
     assert found[2]["headers"] == {"etag": '"p"', "age": "7", "content-length": "9"}
+
+
+def test_leaks_need_more_than_two_words(spark, docs):
+    items = spark.createDataFrame([(1, "the"), (2, "the and"), (3, "")], "item_id long, text string")
+    assert templates.leaks(docs, items).count() == 0
+
+
+def test_mixed_texts_get_no_certain_language(spark, docs):
+    rows = spark.createDataFrame([(1, "the and with that from " * 8 + "der und mit dass von " * 8)], "doc_id long, text string")
+    assert languages.identify(rows, docs).first()["score"] < 0.99
+
+
+def test_columns_of_any_name_survive_masking(spark):
+    rows = spark.createDataFrame([(1, "mail a@b.org", 5, 6, 7), (2, None, 5, 6, 7)], "doc_id long, text string, _id int, spans int, row int")
+    found = {r["doc_id"]: tuple(r)[1:] for r in sanitising.sanitise(rows).collect()}
+    assert found == {1: ("mail [EMAIL]", 5, 6, 7), 2: (None, 5, 6, 7)}
