@@ -7,11 +7,14 @@ import math
 import pandas as pd
 import pytest
 
+import serial
 from bars_fixture import BAR_SCHEMA, bar_rows
-from conftest import assert_close_lists
+from conftest import as_float, assert_close_lists
 
 from barwise.operators.labels import chronological_split, forward_direction, forward_return, forward_returns_long
 from barwise.operators.series import row_index
+from barwise.plans.common import clean
+from barwise.plans.datasets import macd_crossover_benchmark
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +71,26 @@ def test_chronological_split_gap_drops_last_train_rows(bars):
     got = chronological_split(bars, 0.6, gap=10).where("symbol = 'AAA'").toPandas()
     assert (got["split"] == "train").sum() == 180 - 10
     assert (got["split"] == "test").sum() == 120
+
+
+def test_crossover_benchmark_equals_a_serial_count(spark, small_dir):
+    bars = clean(spark, small_dir, traded_only=False).orderBy("date_time").toPandas()
+    expected = {}
+    for symbol, rows in bars.groupby("symbol"):
+        values = [[as_float(x) for x in rows[c]] for c in ("open", "high", "low", "close", "volume")]
+        close = values[3]
+        fast, slow = serial.ewm_adjusted(close, 12), serial.ewm_adjusted(close, 26)
+        line = [a - b for a, b in zip(fast, slow)]
+        gap = [a - b for a, b in zip(line, serial.ewm_adjusted(line, 9))]
+        side = [0 if abs(g) < 1e-12 * abs(c) else math.copysign(1, g) for g, c in zip(gap, close)]
+        signal = [0, 0, *[(b > a) - (b < a) for a, b in zip(side[1:], side[2:])]][: len(close)]
+        for h in (1, 10, 60):
+            pairs = [(s, (b > a) - (b < a)) for s, a, b in zip(signal, close, close[h:])]
+            fired = sum(s != 0 for s, _ in pairs)
+            if pairs:
+                right, strict = sum(s == y for s, y in pairs), sum(s == y != 0 for s, y in pairs)
+                expected[symbol, h] = (len(pairs), fired / len(pairs), *((right / fired, strict / fired) if fired else (None, None)))
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in macd_crossover_benchmark(spark, small_dir).collect()}
+    assert set(found) == set(expected) and expected
+    for key, values in expected.items():
+        assert found[key] == pytest.approx(values, rel=1e-9), key
