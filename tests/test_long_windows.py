@@ -60,7 +60,7 @@ def test_exponential_means_of_any_span(series, span, monkeypatch):
         parts = [values] if span > 2 else [values[:2500], values[3300:]]
         expected = [serial.ewm_adjusted(part, span) for part in parts]
         between = [expected[0][-1]] * (len(values) - sum(map(len, parts)))
-        assert_close_lists(adjusted[key], expected[0] + (between + expected[1] if len(parts) > 1 else []), label=f"adjusted {key}")
+        assert_close_lists(adjusted[key], expected[0] + between + sum(expected[1:], []), label=f"adjusted {key}")
         assert_close_lists(recursive[key], serial.ewm_recursive(values, alpha, 1), label=f"recursive {key}")
 
 
