@@ -5,7 +5,7 @@
   well conditioned.
 * A stored linear model is a handful of weights; scoring turns them into one
   Column expression, so it runs inside whole-stage code generation.
-* Boosted trees use MLlib's ``GBTRegressor``.
+* Boosted trees have a module of their own (``boosted_trees``).
 * The dense network has no MLlib counterpart. Each epoch is one Spark job: partitions
   step through their own rows in small batches, and Spark averages their weights.
 """
@@ -168,48 +168,6 @@ def save_coefficients(spark: SparkSession, coefs: DataFrame, path: str, name: st
     spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/metadata")
 
 
-# ---------------------------------------------------------------- boosted trees
-
-
-def fit_boosted_trees(
-    train: DataFrame,
-    features: Sequence[str],
-    label: str,
-    validation: str | None = None,
-    max_depth: int = 5,
-    step_size: float = 0.2,
-    max_iter: int = 200,
-    subsample: float = 0.8,
-    min_instances: int = 6,
-    min_info_gain: float = 0.0,
-    seed: int = 1,
-):
-    """Gradient-boosted regression trees (MLlib), optionally stopping early on a validation flag column.
-
-    MLlib has no gamma or minimum child weight; ``min_info_gain`` and
-    ``min_instances`` are the nearest settings.
-    """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
-
-    gbt = GBTRegressor(
-        featuresCol="_features",
-        labelCol=label,
-        maxDepth=max_depth,
-        stepSize=step_size,
-        maxIter=max_iter,
-        subsamplingRate=subsample,
-        minInstancesPerNode=min_instances,
-        minInfoGain=min_info_gain,
-        seed=seed,
-    )
-    if validation:
-        gbt = gbt.setValidationIndicatorCol(validation)
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="_features"), gbt])
-    return pipe.fit(train)
-
-
 # ---------------------------------------------------------------- dense network
 
 
