@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from barwise.functions.scalar import bps, safe_div
 from barwise.operators.asof import last_before
-from barwise.operators.features import feature_table
+from barwise.operators.backtest import daily_balances
+from barwise.operators.features import FEATURE_NAMES, feature_table
 from barwise.operators.labels import chronological_split, lead_values
 from barwise.operators.long_windows import Rolling
 from barwise.operators.metrics import evaluate, evaluate_splits, exact_median
@@ -18,7 +19,7 @@ from barwise.operators.moments import merged, moments, solve
 from barwise.operators.own_features import Earlier, Formula, OwnFeatures
 from barwise.operators.series import row_index
 from barwise.operators.walk_forward import models_by_day
-from barwise.plans.common import indexed_bars, indexed_complete_rows, labelled_rows, preset_features
+from barwise.plans.common import complete_rows, indexed_bars, indexed_complete_rows, labelled_rows, preset_features, scored_linear
 from barwise.session import materialize
 from barwise.sources.trades import read_trades
 
@@ -149,3 +150,34 @@ def long_window_experiment(spark: SparkSession, data_dir: str, rows_back: int =
     base = solve(found, ["symbol"], used=range(len(features) + 1))
     base = base.withColumn("weights", F.concat("weights", F.array_repeat(F.lit(0.0), len(longer))))
     return compare_fits(rows, columns[1:], {"base": base, "long": solve(found, ["symbol"])}, train_mse=True)
+
+
+def forecast_against_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tells the direction of the next move better where the MACD crossover fires: it or the linear forecast.
+
+    Both are judged on the same test rows. A symbol whose fit is singular has null counts of right ones.
+    """
+    features = preset_features(spark, data_dir, "core13")
+    base = materialize(row_index(materialize(complete_rows(spark, data_dir, [*FEATURE_NAMES, "crossover"])), out="u"))
+    tables = []
+    for horizon in (1, HORIZON):
+        rows = materialize(labelled_rows(spark, data_dir, horizon, [*features, "crossover"], base=base))
+        models = solve(moments(rows.where("split = 'train'"), ["label", *features], ["symbol"]), ["symbol"]).drop("n")
+        test = rows.where("split = 'test'").join(models, "symbol", "left")
+        fires, way = F.col("crossover") != 0, F.signum("label")
+        forecast, crossover = F.signum(weighted_sum(F.col("weights"), features)) == way, F.col("crossover") == way
+        outcomes = {
+            "both_right": forecast & crossover, "only_forecast_right": forecast & ~crossover,
+            "only_crossover_right": ~forecast & crossover, "both_wrong": ~forecast & ~crossover,
+        }
+        fitted = F.count("weights") > 0
+        tables.append(test.groupBy("symbol", F.lit(horizon).alias("horizon")).agg(
+            F.count("*").alias("test_count"), F.count_if(fires).alias("compared_count"),
+            *[F.when(fitted, F.count_if(fires & outcome)).alias(name) for name, outcome in outcomes.items()],
+        ))
+    return tables[0].unionByName(tables[1])
+
+
+def backtest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether trading on the stored one-row forecasts would have earned money in the test period, day by day, at 10 bps a change."""
+    return daily_balances(scored_linear(spark, data_dir, "lin_small8_h1").where("split = 'test'"))

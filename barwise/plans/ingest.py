@@ -17,7 +17,8 @@ from barwise.operators.models import LinearModel
 from barwise.plans.common import BAR_OUT, clean, labelled_rows, preset_features, scored_linear, stored_linear_model
 from barwise.operators.metrics import evaluate_splits
 from barwise.session import materialize, new_run_dir
-from barwise.sources.bars import parse_time, raw_bar_lines, symbol_from_file
+from barwise.sources.backfill import minute_number, missing_minutes
+from barwise.sources.bars import bar_rule_violation, parse_time, raw_bar_lines, symbol_from_file
 from barwise.sources.klines import normalize_klines as parse_klines
 from barwise.sources.klines import read_kline_pages
 from barwise.sources.sinks import (
@@ -275,3 +276,43 @@ def upsert_bar_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_versions(spark, path, source).select(
         "symbol", "date_time", "open", "high", "low", "close", "volume", "ingested_at", F.size("seen").cast("bigint").alias("version")
     )
+
+
+def plan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes of each listed symbol that the bar files lack, as requests of at most 500 minutes.
+
+    A symbol still listed should have bars up to the latest one of any symbol. A minute
+    counts as held if one line for it breaks no bar rule.
+    """
+    lines = raw_bar_lines(spark, data_dir)
+    latest = lines.agg(minute_number(F.max(parse_time("date_time")))).first()[0]
+    listed, delisted = (F.col(c).cast("timestamp_ntz") for c in ("listed_at", "delisted_at"))
+    instant = F.expr("interval 1 microsecond")
+    periods = read_table(spark, data_dir, "symbols").select(
+        "symbol", (minute_number(listed - instant) + 1).alias("first"), F.coalesce(minute_number(delisted - instant), F.lit(latest).cast("long")).alias("last"),
+    )
+    valid = lines.where(bar_rule_violation(lines).isNull()).select(symbol_from_file("source_file").alias("symbol"), parse_time("date_time").alias("at"))
+    return missing_minutes(valid.where(F.second("at") == 0).select("symbol", minute_number(F.col("at")).alias("minute")), periods)
+
+
+# The same requests in SQL over ``symbols`` and ``minute_bars``.
+PLAN_BACKFILL_SQL = """
+with lines as (
+  select split_part(source_file, '_', 1) as pair, try_cast(date_time as timestamp) as minute, * exclude (date_time) from minute_bars
+), held as (
+  select distinct pair, minute from lines
+  where least(open, high, low, close) > 0 and open is not null and high is not null and low is not null and close is not null
+    and volume >= 0 and high >= low and open between low and high and close between low and high
+), expected as (
+  select symbol, unnest(generate_series(
+    date_trunc('minute', listed_at + interval '59.999999 seconds'),
+    coalesce(delisted_at - interval 1 microsecond, (select max(minute) from lines)), interval 1 minute)) as minute
+  from symbols
+), missing as (
+  select e.*, epoch(minute) // 60 - row_number() over (partition by symbol order by minute) as run
+  from expected e where not exists (from held h where h.pair = e.symbol and h.minute = e.minute)
+), numbered as (
+  select *, (row_number() over (partition by symbol, run order by minute) - 1) // 500 as page from missing
+)
+select symbol, min(minute) as start_time, max(minute) as end_time, count(*) as minutes from numbered group by symbol, run, page
+"""

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from conftest import as_float
 
 from barwise.operators.asof import last_before
+from barwise.operators.backtest import daily_balances
 from barwise.operators.metrics import correlation_matrix, exact_median
 from barwise.plans import comparisons
+from barwise.plans import features as catalogue
 from barwise.plans.common import indexed_complete_rows, preset_features
 
 
@@ -141,3 +143,45 @@ def test_correlation_of_many_columns(spark):
     found = correlation_matrix(df, df.columns).toPandas().pivot(index="feature_a", columns="feature_b", values="abs_corr")
     assert np.allclose(found.loc[df.columns, df.columns], np.abs(np.corrcoef(x.T)), atol=1e-9)
     assert as_float(correlation_matrix(df.limit(0), df.columns[:2]).count()) == 0
+
+
+def test_forecast_and_crossover_are_judged_on_the_same_rows(spark, small_dir, base):
+    features = preset_features(spark, small_dir, "core13")
+    signals = catalogue.macd_crossover(spark, small_dir).toPandas()
+    rows = base.merge(signals, on=["symbol", "date_time"])
+    found = {r["symbol"]: r for r in comparisons.forecast_against_crossover(spark, small_dir).where("horizon = 10").collect()}
+    assert set(found) == set(rows["symbol"])
+    for symbol, part in rows.sort_values(["symbol", "u"]).groupby("symbol"):
+        cut = int(len(part) * 0.6)
+        model, test, row = fit(part[:cut], features), part[cut:], found[symbol]
+        fired = test[test["signal"] != 0]
+        assert (row["test_count"], row["compared_count"]) == (len(test), len(fired))
+        if model is None:
+            assert row["both_right"] is None and row["both_wrong"] is None
+            continue
+        way = np.sign(fired["label"])
+        forecast, crossover = np.sign(model(fired)) == way, fired["signal"] == way
+        expected = [(forecast & crossover).sum(), (forecast & ~crossover).sum(), (~forecast & crossover).sum(), (~forecast & ~crossover).sum()]
+        assert [row[c] for c in ("both_right", "only_forecast_right", "only_crossover_right", "both_wrong")] == expected
+
+
+def test_balances_equal_a_walk_from_row_to_row(spark):
+    pick = random.Random(5)
+    start = dt.datetime(2024, 1, 1, 20)
+    rows = [(key, start + dt.timedelta(minutes=37 * i), pick.choice([-2.0, 0.0, None, 1.5, 1.5]), pick.gauss(3, 30)) for key, n in (("a", 400), ("b", 1), ("c", 60)) for i in range(n)]
+    expected = {}
+    for key in "abc":
+        own = [r for r in rows if r[0] == key]
+        held = balance = height = fall = 0.0
+        for i, (_, at, prediction, move) in enumerate(own):
+            wanted = float(np.sign(prediction or 0))
+            cost = 10 * (abs(wanted - held) + (abs(wanted) if i == len(own) - 1 else 0))
+            held, balance = wanted, balance + wanted * move - cost
+            fall, height = max(fall, height - balance), max(height, balance)
+            n, gross, costs = expected.get((key, at.date()), (0, 0, 0))[:3]
+            expected[key, at.date()] = (n + 1, gross + wanted * move, costs + cost, balance, fall)
+    df = spark.createDataFrame(rows, "symbol string, date_time timestamp_ntz, prediction double, label double").repartition(4)
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in daily_balances(df).collect()}
+    assert found.keys() == expected.keys()
+    assert all(found[k] == pytest.approx(v) for k, v in expected.items())
+    assert daily_balances(df.limit(0)).count() == 0

@@ -16,6 +16,7 @@ CASES = [
     (ingest.bars_from_trades, MINUTE_BARS_FROM_TRADES_SQL, ["symbol", "date_time"]),
     (ingest.hourly_bars_from_trades, HOURLY_BARS_FROM_TRADES_SQL, ["symbol", "date_time"]),
     (ingest.bars_against_trades, ingest.BARS_AGAINST_TRADES_SQL, ["symbol", "date_time"]),
+    (ingest.plan_backfill, ingest.PLAN_BACKFILL_SQL, ["symbol", "start_time"]),
     (features.filter_traded, TRADED_LINES_SQL, ["source_file", "line_no", "ingested_at"]),
 ]
 
@@ -30,7 +31,7 @@ def folder(request, data_root):
 
 def _duck(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in ("trades", "minute_bars"):
+    for name in ("trades", "minute_bars", "symbols"):
         con.execute(f"create view {name} as select * from read_parquet('{folder}/{name}.parquet')")
     return con.execute(sql).df()
 
