@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.scalar import bps, safe_div
 from barwise.operators.asof import last_before
 from barwise.operators.backtest import daily_balances
 from barwise.operators.features import FEATURE_NAMES, feature_table
-from barwise.operators.labels import chronological_split, lead_values
-from barwise.operators.long_windows import Rolling
+from barwise.operators.labels import chronological_split, forward_direction, lead_values
+from barwise.operators.long_windows import Rolling, exponential_mean
 from barwise.operators.metrics import evaluate, evaluate_splits, exact_median
 from barwise.operators.models import weighted_sum
 from barwise.operators.moments import merged, moments, solve
@@ -181,3 +181,36 @@ def forecast_against_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether trading on the stored one-row forecasts would have earned money in the test period, day by day, at 10 bps a change."""
     return daily_balances(scored_linear(spark, data_dir, "lin_small8_h1").where("split = 'test'"))
+
+
+def tune_crossover_spans(
+    spark: SparkSession, data_dir: str, fast: Sequence[int] = (12, 60, 240), slow: Sequence[int] = (26, 130, 1000), signal: Sequence[int] = (9, 45),
+) -> DataFrame:
+    """How often MACD crossovers of other spans are right about the close ten bars later, on earlier and on later bars.
+
+    The spans with the most right signals less wrong ones on a symbol's earlier bars are its best.
+    """
+    bars = materialize(forward_direction(indexed_bars(spark, data_dir, traded_only=False), (HORIZON,), prefix="way_").withColumnRenamed(f"way_{HORIZON}", "way"))
+    split = chronological_split(row_index(bars.where("way is not null"), out="u"), 0.6).select("symbol", "t", "split")
+    rows = bars.join(split, ["symbol", "t"], "left").select("symbol", "t", "close", "way", "split")
+    for span in sorted({*fast, *slow}):
+        rows = exponential_mean(rows, "close", f"mean_{span}", span=span)
+    lines = [F.struct(F.lit(a).alias("fast_span"), F.lit(b).alias("slow_span"), (F.col(f"mean_{a}") - F.col(f"mean_{b}")).alias("line")) for a in fast for b in slow if a < b]
+    rows = rows.select("symbol", "t", "close", "way", "split", F.inline(F.array(*lines)))
+    keys = ["symbol", "fast_span", "slow_span"]
+    for span in signal:
+        rows = exponential_mean(rows, "line", f"signal_{span}", span=span, keys=keys)
+    side = lambda gap: F.when(F.abs(gap) < 1e-12 * F.abs("close"), 0.0).otherwise(F.signum(gap))
+    rows = materialize(rows.select(*keys, "t", "way", "split", F.array(*[side(F.col("line") - F.col(f"signal_{span}")) for span in signal]).alias("sides")))
+    before = rows.select(*keys, (F.col("t") + 1).alias("t"), F.col("sides").alias("before"))
+    turns = rows.where("split is not null").join(before, [*keys, "t"], "left")
+    turn = lambda k: F.when(F.col("t") < 2, 0.0).otherwise(F.signum(F.col("sides")[k] - F.col("before")[k]))
+    turns = turns.select(*keys, "way", "split", F.inline(F.array(*[F.struct(F.lit(span).alias("signal_span"), turn(k).alias("turn")) for k, span in enumerate(signal)])))
+    keys = [*keys, "signal_span"]
+    counts = []
+    for part in ("train", "test"):
+        fired = (F.col("split") == part) & (F.col("turn") != 0)
+        counts += [F.count_if(fired).alias(f"{part}_signals"), F.count_if(fired & (F.col("turn") == F.col("way"))).alias(f"{part}_right")]
+    found = turns.groupBy(*keys).agg(*counts)
+    ranked = Window.partitionBy("symbol").orderBy((2 * F.col("train_right") - F.col("train_signals")).desc(), *keys[1:])
+    return found.withColumn("best", F.row_number().over(ranked) == 1)

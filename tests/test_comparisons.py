@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 import random
 import statistics
@@ -19,7 +20,7 @@ from barwise.operators.backtest import daily_balances
 from barwise.operators.metrics import correlation_matrix, exact_median
 from barwise.plans import comparisons
 from barwise.plans import features as catalogue
-from barwise.plans.common import indexed_complete_rows, preset_features
+from barwise.plans.common import indexed_bars, indexed_complete_rows, preset_features
 
 
 @pytest.fixture(scope="module")
@@ -185,3 +186,30 @@ def test_balances_equal_a_walk_from_row_to_row(spark):
     assert found.keys() == expected.keys()
     assert all(found[k] == pytest.approx(v) for k, v in expected.items())
     assert daily_balances(df.limit(0)).count() == 0
+
+
+def test_tuned_spans_equal_a_serial_count(spark, small_dir):
+    bars = indexed_bars(spark, small_dir, traded_only=False).toPandas().sort_values(["symbol", "t"])
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in comparisons.tune_crossover_spans(spark, small_dir).collect()}
+    seen = set()
+    for symbol, part in bars.groupby("symbol"):
+        close = part["close"].reset_index(drop=True)
+        way = np.sign(close.shift(-10) / close - 1)
+        n = int(way.notna().sum())
+        mean = lambda values, span: values.ewm(span=span, adjust=True).mean()
+        counted = {}
+        for fast, slow, signal in itertools.product((12, 60, 240), (26, 130, 1000), (9, 45)):
+            if fast < slow and n:
+                line = mean(close, fast) - mean(close, slow)
+                gap = line - mean(line, signal)
+                turn = np.sign(np.sign(gap.where(gap.abs() >= 1e-12 * close.abs(), 0)).diff())
+                turn[:2] = 0
+                counts = []
+                for rows in (slice(0, int(0.6 * n)), slice(int(0.6 * n), n)):
+                    counts += [(turn[rows] != 0).sum(), ((turn[rows] != 0) & (turn[rows] == way[rows])).sum()]
+                counted[symbol, fast, slow, signal] = tuple(counts)
+        best = min(counted, key=lambda k: (counted[k][0] - 2 * counted[k][1], k), default=None)
+        for key, counts in counted.items():
+            assert found[key] == (*counts, key == best), key
+            seen.add(key)
+    assert seen == set(found)
