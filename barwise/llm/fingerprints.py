@@ -125,12 +125,19 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int) -> DataFra
     Returns query_id, doc_id, distance.
     """
     edges = [BITS // 4 * i // (radius + 2) for i in range(radius + 3)]
-    block = [F.substring("fingerprint", a + 1, b - a) for a, b in zip(edges, edges[1:])]
-    keys = F.array(*[F.concat_ws(":", F.lit(f"{i}-{j}"), block[i], block[j]) for i, j in combinations(range(radius + 2), 2)])
-    left = queries.select("query_id", F.col("fingerprint").alias("query_print"), F.explode(keys).alias("key"))
-    right = prints.select("doc_id", "fingerprint", F.explode(keys).alias("key"))
-    near = left.join(right, "key").withColumn("distance", differing_bits("query_print", "fingerprint"))
-    return near.where(F.col("distance") <= radius).select("query_id", "doc_id", "distance").distinct()
+
+    def keys(name: str) -> Column:
+        block = [F.substring(name, a + 1, b - a) for a, b in zip(edges, edges[1:])]
+        return F.array(*[F.concat_ws(":", F.lit(f"{i}-{j}"), block[i], block[j]) for i, j in combinations(range(radius + 2), 2)])
+
+    # Equal fingerprints are compared once, however many documents share them.
+    left = queries.select(F.col("fingerprint").alias("query_print")).distinct()
+    left = left.select("query_print", F.explode(keys("query_print")).alias("key"))
+    right = prints.select("fingerprint").distinct().select("fingerprint", F.explode(keys("fingerprint")).alias("key"))
+    near = left.join(right, "key").select("query_print", "fingerprint").distinct().withColumn("distance", differing_bits("query_print", "fingerprint"))
+    asked = queries.select("query_id", F.col("fingerprint").alias("query_print"))
+    near = near.where(F.col("distance") <= radius).join(asked, "query_print").join(prints.select("doc_id", "fingerprint"), "fingerprint")
+    return near.select("query_id", "doc_id", "distance")
 
 
 def document_fingerprints(spark, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ def resolve(records: DataFrame) -> DataFrame:
     records: record_id (unique), url, captured_at (timestamp), status (int), http_headers
     (text). Status 200 is a full response, 304 a revisit; others are left out, as are
     records without url or time. Of full responses at the same time the one with the
-    largest record_id counts; one at the time of the revisit itself isn't earlier.
+    largest record_id counts; one at the time of the revisit itself isn't earlier. Other columns
+    are left out; an empty table gives an empty result.
 
     An address may hold a large part of all records. So these are taken day by day: the last
     full response of each earlier day is carried on, and only a day's records are sorted

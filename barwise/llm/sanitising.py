@@ -134,7 +134,8 @@ def revealing_terms(docs: DataFrame, holding: DataFrame) -> DataFrame:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """All personal data of each document.
 
-    docs: doc_id (unique), text; null text counts as empty. A revealing term is marked
+    docs: doc_id (unique), text; null text counts as empty, other columns are left out, and an
+    empty table gives an empty result. A revealing term is marked
     wherever it stands as a whole word in a document that holds the value, unless a direct
     identifier covers it.
 

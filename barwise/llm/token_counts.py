@@ -116,7 +116,8 @@ def count_through_edits(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Tokens of each text before and after its edits.
 
     docs: doc_id, text, edits (array of start, end, new in characters; each applies to the
-    outcome of those before it). Null texts count as empty, null edits as none.
+    outcome of those before it). Null texts count as empty, null edits as none. Other columns
+    are left out; an empty table gives an empty result.
 
     Returns doc_id, tokens_before, tokens_after, and encoded_again: characters that the
     edits made the tokenizer see again.

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import pytest
+import xxhash
 
 from barwise.llm import fingerprints, simhash_trees, substrings
 
@@ -41,6 +43,14 @@ def test_repeated_substrings_match_a_search_byte_by_byte(spark, texts):
     assert found == expected
 
 
+def test_simhash_equals_a_vote_bit_by_bit(texts):
+    for text in [*texts, "ÄB\u00a0c D e", "a b", "word " * 30000, "x" * 200000]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        assert simhash_trees.simhash(text, 3) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
 def test_simhash_groups_match_all_comparisons(spark, texts, monkeypatch):
     monkeypatch.setattr(simhash_trees, "SHARD_ROWS", 20)
     monkeypatch.setattr(simhash_trees, "LEAF_ROWS", 8)
@@ -68,6 +78,7 @@ def test_edited_texts_take_their_end_from_the_next_document(spark, texts):
 def test_block_tables_find_every_fingerprint_in_the_radius(spark):
     pick = random.Random(9)
     base = [pick.getrandbits(128) for _ in range(20)]
+    base[1] = base[0]
     prints = [b ^ sum(1 << k for k in pick.sample(range(128), pick.randrange(7))) for b in base for _ in range(6)]
     rows = spark.createDataFrame([(i, f"{p:032x}") for i, p in enumerate(prints)], "doc_id long, fingerprint string")
     queries = rows.where("doc_id % 20 = 0").withColumnRenamed("doc_id", "query_id")
@@ -81,3 +92,14 @@ def test_empty_tables_give_empty_results(spark):
     assert substrings.remove_repeats(empty).count() == 0
     assert simhash_trees.near_duplicates(empty, 3, 2).count() == 0
     assert fingerprints.robustness(empty).count() == 0
+
+
+def test_very_long_texts(spark):
+    # Two copies of a text of a million characters without a repeat of 100, and one that differs only at its end.
+    pick = random.Random(6)
+    long = "".join(pick.choices("abcdefghij klmnop", k=1_000_000))
+    docs = table(spark, [long, long, long[:-5] + "OTHER"])
+    removed = {r["doc_id"]: r["n_removed"] for r in substrings.remove_repeats(docs).collect()}
+    assert removed == {0: 0, 3: 1_000_000, 6: 999_995}
+    assert {r["component_id"] for r in simhash_trees.near_duplicates(docs, 3, 2).collect()} == {0}
+    assert {r["n_chars"] for r in fingerprints.robustness(docs).collect()} == {1_000_000}

@@ -206,3 +206,46 @@ def test_columns_of_any_name_survive_masking(spark):
     rows = spark.createDataFrame([(1, "mail a@b.org", 5, 6, 7), (2, None, 5, 6, 7)], "doc_id long, text string, _id int, spans int, row int")
     found = {r["doc_id"]: tuple(r)[1:] for r in sanitising.sanitise(rows).collect()}
     assert found == {1: ("mail [EMAIL]", 5, 6, 7), 2: (None, 5, 6, 7)}
+
+
+def test_empty_tables_stay_empty(spark, docs):
+    none = docs.limit(0)
+    assert sanitising.sanitise(none).count() == 0 and sanitising.sanitise(none).columns == docs.columns
+    assert mixing.mix(none).count() == 0
+    records = spark.createDataFrame([], "record_id long, url string, captured_at timestamp, status int, http_headers string")
+    assert revisits.resolve(records).count() == 0
+    edited = none.withColumn("edits", F.lit(None).cast("array<struct<start:int,end:int,new:string>>"))
+    assert token_counts.count_through_edits(edited, {bytes([i]): i for i in range(256)}).count() == 0
+
+
+def test_responses_at_the_same_time(spark):
+    # Of two full responses at one time the larger record counts; one at the revisit's own time is not earlier.
+    rows = [(1, "a.org", 1, 200), (3, "a.org", 1, 200), (2, "a.org", 1, 200), (4, "a.org", 2, 304), (5, "a.org", 2, 200)]
+    records = spark.createDataFrame([(*r, None) for r in rows], "record_id long, url string, at int, status int, http_headers string")
+    found = revisits.resolve(records.withColumn("captured_at", F.timestamp_seconds("at"))).collect()
+    assert [(r["record_id"], r["source_id"]) for r in found] == [(4, 3)]
+
+
+def test_leaks_in_very_long_texts(spark):
+    item = "how many apples does anna still have after the long trip to the market"
+    docs = spark.createDataFrame([(1, "plain words go on " * 50000 + item), (2, "plain words go on " * 50000)], "doc_id long, text string")
+    assert [r["doc_id"] for r in templates.leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()] == [1]
+
+
+def test_tilts_solve_the_balance_of_each_source(spark):
+    pick = random.Random(2)
+    sizes = {nth: [float(int(pick.paretovariate(1.1)) * 3) for _ in range(200)] for nth in range(5)}
+    shares = dict(enumerate([0.2, 0.97, 1.0, 2.2, 3.0]))
+    classes = spark.createDataFrame([(nth, w, w) for nth, own in sizes.items() for w in own], "nth int, words double, mean double")
+    targets = spark.createDataFrame([(nth, sum(own), shares[nth] * sum(own)) for nth, own in sizes.items()], "nth int, source_size double, target double")
+    tilts = dict(tuple(r) for r in mixing.balanced_tilts(classes, targets).collect())
+    for nth, own in sizes.items():
+        assert sum(w * min(3, np.exp(min(tilts[nth] * w, 9))) for w in own) == pytest.approx(shares[nth] * sum(own), rel=1e-5)
+        assert np.sign(tilts[nth]) == np.sign(shares[nth] - 1)
+
+
+def test_shrinking_sources_give_up_long_documents_first(spark):
+    rows = [(i, "w " * (5 if i % 2 else 50), "ab"[i % 4 // 2]) for i in range(400)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    rates = {(r["source_size"] > r["target"], r["size"]): r["rate"] for r in mixed.groupBy("source_size", "target", "size").agg(F.avg("copies").alias("rate")).collect()}
+    assert rates[True, 50] < rates[True, 5] <= 1 <= rates[False, 5] < rates[False, 50]
