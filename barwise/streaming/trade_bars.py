@@ -5,117 +5,51 @@ possibly late. A trade counts toward the bar of its minute only if it is receive
 no later than ``lateness`` after the minute ends; later deliveries are dropped, and
 ``run_delivery_counts`` counts them. Copies of a trade (same symbol and trade_id) count once.
 
-Plan: the stream is keyed by (symbol, minute) and folded by
-``applyInPandasWithState``. The state of a minute is its partial bar plus the ids
-of the trades already counted (bounded by the trades of one minute). The
-watermark follows ``received_at``; once it passes a minute's deadline no later
-delivery can count any more, so the event-time timeout emits the finished bar
-and drops the state. Finished bars are appended by ``foreachBatch`` into a folder
-per micro-batch id, so a batch replayed after a failure overwrites its own output
-instead of adding rows: a restart from the checkpoint neither loses nor doubles
-a bar.
+Plan: every micro-batch joins the trades of minutes that are still open, as the last
+micro-batch left them, and is split again: once the feed is past a minute's deadline no later
+delivery can count any more, so its bar is finished; all other trades wait for the next one.
+Spark aggregates all minutes together. Both parts are written into folders named by the
+micro-batch id, so a batch replayed after a failure overwrites its own output instead of
+adding rows: a restart from the checkpoint neither loses nor doubles a bar.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from barwise.sources.trades import TRADE_SCHEMA
+from barwise.session import materialize
+from barwise.sources.trades import TRADE_SCHEMA, bars_from_trades
 from barwise.streaming.files import arriving, process_new
 
 BAR_FIELDS = "symbol string, date_time timestamp_ntz, open double, high double, low double, close double, volume double, n_trades bigint"
-UPDATE_SCHEMA = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("date_time", T.TimestampNTZType()),
-        T.StructField("open", T.DoubleType()),
-        T.StructField("high", T.DoubleType()),
-        T.StructField("low", T.DoubleType()),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("volume", T.DoubleType()),
-        T.StructField("n_trades", T.LongType()),
-    ]
-)
-# Partial bar of one minute: first and last trade as (ts micros, trade_id, price), extremes, sums, counted ids.
-STATE_SCHEMA = (
-    "first_us long, first_id long, first_price double, last_us long, last_id long, last_price double, "
-    "high double, low double, volume double, n long, ids array<long>"
-)
-_EPOCH = pd.Timestamp("1970-01-01")
-
-
-def _micros(ts: pd.Series) -> pd.Series:
-    return (pd.to_datetime(ts) - _EPOCH) // pd.Timedelta(microseconds=1)
-
-
-def _fold_minute(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    symbol, minute = key
-    if state.hasTimedOut:
-        s = state.get
-        state.remove()
-        yield pd.DataFrame(
-            [[symbol, minute, s[2], s[6], s[7], s[5], s[8], s[9]]], columns=[f.name for f in UPDATE_SCHEMA]
-        )
-        return
-    if symbol is None:
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        first_us, first_id, first_price, last_us, last_id, last_price, high, low, volume, n, ids = state.get
-        seen = set(ids)
-    else:
-        first_us = first_id = last_us = last_id = None
-        first_price = last_price = high = low = None
-        volume, n, seen = 0.0, 0, set()
-    fresh = pdf.drop_duplicates("trade_id")
-    fresh = fresh[~fresh["trade_id"].isin(seen)]
-    if fresh.empty:
-        return
-    fresh = fresh.assign(_us=_micros(fresh["ts"])).sort_values(["_us", "trade_id"])
-    head, tail = fresh.iloc[0], fresh.iloc[-1]
-    if first_us is None or (head["_us"], head["trade_id"]) < (first_us, first_id):
-        first_us, first_id, first_price = int(head["_us"]), int(head["trade_id"]), float(head["price"])
-    if last_us is None or (tail["_us"], tail["trade_id"]) > (last_us, last_id):
-        last_us, last_id, last_price = int(tail["_us"]), int(tail["trade_id"]), float(tail["price"])
-    high = max(x for x in (high, float(fresh["price"].max())) if x is not None)
-    low = min(x for x in (low, float(fresh["price"].min())) if x is not None)
-    volume += float(fresh["qty"].sum())
-    n += len(fresh)
-    seen.update(int(i) for i in fresh["trade_id"])
-    state.update((first_us, first_id, first_price, last_us, last_id, last_price, high, low, volume, n, sorted(seen)))
-    deadline_ms = int(fresh["_deadline_ms"].iloc[0])
-    state.setTimeoutTimestamp(deadline_ms)
-
-
-def minute_bar_updates(trades: DataFrame, lateness_minutes: int = 10, watermark_delay: str = "1 minute") -> DataFrame:
-    """Stream of finished bars.
-
-    ``trades`` is a streaming frame with the trade columns, delivered in
-    ``received_at`` order. A row with a null symbol only moves the watermark.
-    """
-    minute = F.date_trunc("minute", F.col("ts")).cast("timestamp_ntz")
-    deadline = minute + F.expr(f"INTERVAL {lateness_minutes + 1} MINUTES")
-    tagged = (
-        trades.withColumn("date_time", minute)
-        .where(F.col("symbol").isNull() | (F.col("received_at") <= deadline))
-        .withColumn("_deadline_ms", F.unix_millis(deadline.cast("timestamp")))
-        .withColumn("_event", F.col("received_at").cast("timestamp"))
-        .withWatermark("_event", watermark_delay)
-    )
-    return tagged.groupBy("symbol", "date_time").applyInPandasWithState(
-        _fold_minute, UPDATE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+OPEN_FIELDS = "symbol string, date_time timestamp_ntz, trade_id long, ts timestamp_ntz, price double, qty double"
+
+
+def _minute() -> Column:
+    return F.date_trunc("minute", F.col("ts")).cast("timestamp_ntz")
+
+
+def _deadline(minute: Column, lateness_minutes: int) -> Column:
+    """The last time at which a trade of ``minute`` may be received."""
+    return minute + F.expr(f"INTERVAL {lateness_minutes + 1} MINUTES")
+
 
+def _write_updates(table_dir: str, lateness_minutes: int, feed_delay: str = "1 minute"):
+    """Writer of micro-batches; deliveries may be out of order by ``feed_delay``. A row with a null symbol only tells the time."""
 
-def _write_updates(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/bars/batch_id={batch_id}")
+        spark = batch.sparkSession
+        now = batch.agg(F.max("received_at").cast("timestamp_ntz").alias("now")).first()["now"]
+        trades = batch.where(F.col("symbol").isNotNull()).withColumn("date_time", _minute())
+        trades = trades.where(F.col("received_at") <= _deadline(F.col("date_time"), lateness_minutes))
+        trades = trades.select("symbol", "date_time", "trade_id", F.col("ts").cast("timestamp_ntz").alias("ts"), "price", "qty")
+        if batch_id:
+            trades = trades.unionByName(spark.read.schema(OPEN_FIELDS).parquet(f"{table_dir}/open/batch_id={batch_id - 1}"))
+        trades = materialize(trades.dropDuplicates(["symbol", "date_time", "trade_id"]))
+        over = F.coalesce(_deadline(F.col("date_time"), lateness_minutes) < F.lit(now).cast("timestamp_ntz") - F.expr(f"INTERVAL {feed_delay}"), F.lit(False))
+        trades.where(~over).write.mode("overwrite").parquet(f"{table_dir}/open/batch_id={batch_id}")
+        bars_from_trades(trades.where(over)).write.mode("overwrite").parquet(f"{table_dir}/bars/batch_id={batch_id}")
 
     return write
 
@@ -128,7 +62,7 @@ def run_trade_bars(
     What was dropped as late is counted next to the bars; see ``read_late_counts``.
     """
     stream = arriving(spark, TRADE_SCHEMA, source_dir, files_per_batch)
-    process_new(minute_bar_updates(stream, lateness_minutes), _write_updates(table_dir), checkpoint_dir)
+    process_new(stream, _write_updates(table_dir, lateness_minutes), checkpoint_dir)
     run_delivery_counts(spark, source_dir, f"{table_dir}/deliveries", f"{checkpoint_dir}-deliveries", files_per_batch, lateness_minutes)
 
 
@@ -138,7 +72,7 @@ def read_trade_bars(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _write_deliveries(table_dir: str, lateness_minutes: int):
-    late = F.col("received_at") > F.date_trunc("minute", "ts").cast("timestamp_ntz") + F.expr(f"INTERVAL {lateness_minutes + 1} MINUTES")
+    late = F.col("received_at") > _deadline(_minute(), lateness_minutes)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.where("symbol IS NOT NULL").groupBy("symbol", "trade_id", late.alias("late")).agg(F.count(F.lit(1)).alias("n"))
