@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from barwise.functions.scalar import bps, safe_div
 from barwise.operators.asof import last_before
 from barwise.operators.backtest import daily_balances
-from barwise.operators.features import FEATURE_NAMES, feature_table
-from barwise.operators.labels import chronological_split, forward_direction, lead_values
+from barwise.operators.features import FEATURE_NAMES
+from barwise.operators.labels import chronological_split, forward_direction, forward_return, lead_values
 from barwise.operators.long_windows import Rolling, exponential_mean
 from barwise.operators.metrics import evaluate, evaluate_splits, exact_median
 from barwise.operators.models import weighted_sum
 from barwise.operators.moments import merged, moments, solve
 from barwise.operators.own_features import Earlier, Formula, OwnFeatures
-from barwise.operators.series import row_index
+from barwise.operators.series import row_index, store_indexed
 from barwise.operators.walk_forward import models_by_day
-from barwise.plans.common import complete_rows, indexed_bars, indexed_complete_rows, labelled_rows, preset_features, scored_linear
+from barwise.plans.common import indexed_bars, indexed_complete_rows, labelled_rows, preset_features, scored_linear
 from barwise.session import materialize
 from barwise.sources.trades import read_trades
 
@@ -27,12 +27,20 @@ HORIZON = 10
 METRICS = ("sign_accuracy", "correlation", "mse")
 
 
-def with_outcomes(rows: DataFrame, horizon: int) -> DataFrame:
-    """``rows`` (with positions ``u``) that have a row ``horizon`` positions later: its return ``label`` and its date ``known``."""
-    ahead = lead_values(rows.withColumn("_later", F.struct("close", "date_time")), "_later", [horizon], pos="u", prefix="_at_").drop("_later")
-    later = F.col(f"_at_{horizon}")
-    ahead = ahead.where(later.isNotNull()).withColumn("label", bps(later["close"], F.col("close")))
-    return ahead.withColumn("known", F.to_date(later["date_time"])).drop(f"_at_{horizon}")
+def with_outcomes(rows: DataFrame, horizon: int, known: bool = False) -> DataFrame:
+    """``rows`` (with positions ``u``) that have a row ``horizon`` positions later: its return ``label`` and, if asked, its date ``known``."""
+    rows = forward_return(rows, horizon, label="label")
+    if not known:
+        return rows
+    return lead_values(rows, "date_time", [horizon], pos="u", prefix="_at_").withColumn("known", F.to_date(f"_at_{horizon}")).drop(f"_at_{horizon}")
+
+
+def split_by_time(rows: DataFrame, ratio: float = 0.6) -> DataFrame:
+    """``chronological_split`` of rows without positions: only their times are numbered, and each symbol's first test time splits its rows."""
+    times = store_indexed(rows.select("symbol", "date_time"), out="u")
+    times = chronological_split(times, ratio, sizes=F.col("u_rows"))
+    starts = materialize(times.groupBy("symbol").agg(F.min(F.when(F.col("split") == "test", F.col("date_time"))).alias("_start")))
+    return rows.join(starts, "symbol").withColumn("split", F.when(F.col("date_time") >= F.col("_start"), "test").otherwise("train")).drop("_start")
 
 
 def walk_forward_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +50,9 @@ def walk_forward_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     fewer than 100 such rows are left out.
     """
     features = preset_features(spark, data_dir, "core13")
-    rows = with_outcomes(indexed_complete_rows(spark, data_dir), HORIZON).withColumn("date", F.to_date("date_time"))
-    rows = materialize(rows.select("symbol", "date", "known", "label", *features))
-    models = models_by_day(rows, "label", features)
+    base = indexed_complete_rows(spark, data_dir, features, {"close": [HORIZON], "date_time": [HORIZON]})
+    rows = with_outcomes(base, HORIZON, known=True).withColumn("date", F.to_date("date_time")).select("symbol", "date", "known", "label", *features)
+    models = materialize(models_by_day(rows, "label", features))
     scored = rows.join(models, ["symbol", "date"]).withColumn("prediction", weighted_sum(F.col("weights"), features))
     found = evaluate(scored, keys=["symbol", "date", "train_count"])
     return found.select("symbol", "date", "train_count", F.col("count").alias("test_count"), *METRICS)
@@ -57,14 +65,14 @@ def segmented_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     those of each grouping and of the whole symbol.
     """
     features = preset_features(spark, data_dir, "core13")
-    rows = materialize(labelled_rows(spark, data_dir, HORIZON, list(dict.fromkeys([*features, "volume"]))))
-    middle = exact_median(rows.where("split = 'train'"), "volume", ["symbol"])
+    rows = labelled_rows(spark, data_dir, HORIZON, list(dict.fromkeys([*features, "volume"])))
+    middle = materialize(exact_median(rows.where("split = 'train'"), "volume", ["symbol"]))
     day = F.hour("date_time").between(8, 19)
     busy = F.coalesce(F.col("volume") > F.col("median"), F.lit(False))
-    rows = materialize(rows.join(middle, "symbol", "left").select(
+    rows = rows.join(middle, "symbol", "left").select(
         "symbol", "split", "label", *features,
         F.when(day, "day").otherwise("night").alias("session"), F.when(busy, "busy").otherwise("quiet").alias("activity"),
-    ))
+    )
 
     def grouped(df: DataFrame, *more: Column) -> DataFrame:
         kinds = [F.struct(F.lit("session").alias("grouping"), F.col("session").alias("segment")), F.struct(F.lit("volume").alias("grouping"), F.col("activity").alias("segment"))]
@@ -94,7 +102,7 @@ def compare_fits(rows: DataFrame, features: Sequence[str], fits: dict[str, DataF
     """
     table = rows.groupBy("symbol").agg(*[F.count_if(F.col("split") == split).alias(f"{split}_count") for split in ("train", "test")])
     for name, weights in fits.items():
-        scored = rows.join(weights, "symbol").withColumn("prediction", weighted_sum(F.col("weights"), features))
+        scored = rows.join(materialize(weights), "symbol").withColumn("prediction", weighted_sum(F.col("weights"), features))
         found = evaluate_splits(scored, keys=["symbol"])
         shown = {"train_mse": f"{name}_train_mse"} if train_mse else {}
         shown |= {f"test_{m}": f"{name}_{m}" for m in METRICS}
@@ -108,8 +116,8 @@ def market_feature_experiment(spark: SparkSession, data_dir: str, leader: str =
     The leader's price at a minute's end is that of its last trade before it.
     """
     features = preset_features(spark, data_dir, "core13")
-    rows = with_outcomes(indexed_complete_rows(spark, data_dir), HORIZON).where(F.col("symbol") != leader)
-    rows = materialize(rows.select("symbol", "date_time", "label", *features))
+    rows = with_outcomes(indexed_complete_rows(spark, data_dir, features, {"close": [HORIZON]}), HORIZON).where(F.col("symbol") != leader)
+    rows = rows.select("symbol", "date_time", "label", *features)
     ends = materialize(rows.select((F.col("date_time") + F.expr("interval 1 minute")).alias("end")).distinct())
     ends = ends.select("end", (F.col("end") - F.expr("interval 1 day")).alias("day_before"))
     trades = read_trades(spark, data_dir).where(F.col("symbol") == leader).select(F.col("ts").cast("timestamp_ntz").alias("ts"), "trade_id", "price")
@@ -117,8 +125,7 @@ def market_feature_experiment(spark: SparkSession, data_dir: str, leader: str =
     prices = materialize(last_before(asked, trades, "price", tie=["trade_id"]))
     now, before = prices.select(F.col("at").alias("end"), F.col("price").alias("now")), prices.select(F.col("at").alias("day_before"), F.col("price").alias("before"))
     moves = ends.join(now, "end").join(before, "day_before").select((F.col("end") - F.expr("interval 1 minute")).alias("date_time"), bps(F.col("now"), F.col("before")).alias("market_chg"))
-    left = materialize(rows.join(moves.where("market_chg is not null"), "date_time"))
-    left = materialize(chronological_split(row_index(left, out="u"), 0.6))
+    left = split_by_time(rows.join(materialize(moves.where("market_chg is not null")), "date_time"))
     columns = ["label", *features, "market_chg"]
     found = materialize(moments(left.where("split = 'train'"), columns, ["symbol"]))
     base = solve(found, ["symbol"], used=range(len(columns) - 1))
@@ -142,9 +149,9 @@ def long_window_experiment(spark: SparkSession, data_dir: str, rows_back: int =
     longer = [f.replace("60m_", "day_") for f in features if f.startswith("60m_")]
     bars = indexed_bars(spark, data_dir)
     added = own.add_to(bars, longer).select("symbol", "date_time", *longer)
-    rows = with_outcomes(materialize(row_index(materialize(feature_table(bars)), out="u")), HORIZON).join(added, ["symbol", "date_time"])
-    rows = materialize(rows.select("symbol", "date_time", "label", *features, *longer).na.drop(subset=longer))
-    rows = materialize(chronological_split(row_index(rows, out="u"), 0.6))
+    base = indexed_complete_rows(spark, data_dir, features, {"close": [HORIZON]}, bars)
+    rows = with_outcomes(base, HORIZON).select("symbol", "date_time", "label", *features).join(added.na.drop(subset=longer), ["symbol", "date_time"])
+    rows = split_by_time(materialize(rows))
     columns = ["label", *features, *longer]
     found = materialize(moments(rows.where("split = 'train'"), columns, ["symbol"]))
     base = solve(found, ["symbol"], used=range(len(features) + 1))
@@ -158,11 +165,12 @@ def forecast_against_crossover(spark: SparkSession, data_dir: str) -> DataFrame:
     Both are judged on the same test rows. A symbol whose fit is singular has null counts of right ones.
     """
     features = preset_features(spark, data_dir, "core13")
-    base = materialize(row_index(materialize(complete_rows(spark, data_dir, [*FEATURE_NAMES, "crossover"])), out="u"))
+    names = [*FEATURE_NAMES, "crossover"]
+    base = indexed_complete_rows(spark, data_dir, [*features, "crossover"], {"close": [1, HORIZON]}, names=names)
     tables = []
     for horizon in (1, HORIZON):
-        rows = materialize(labelled_rows(spark, data_dir, horizon, [*features, "crossover"], base=base))
-        models = solve(moments(rows.where("split = 'train'"), ["label", *features], ["symbol"]), ["symbol"]).drop("n")
+        rows = labelled_rows(spark, data_dir, horizon, [*features, "crossover"], base=base)
+        models = materialize(solve(moments(rows.where("split = 'train'"), ["label", *features], ["symbol"]), ["symbol"]).drop("n"))
         test = rows.where("split = 'test'").join(models, "symbol", "left")
         fires, way = F.col("crossover") != 0, F.signum("label")
         forecast, crossover = F.signum(weighted_sum(F.col("weights"), features)) == way, F.col("crossover") == way

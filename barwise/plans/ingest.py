@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barwise.operators.models import LinearModel
-from barwise.plans.common import BAR_OUT, clean, labelled_rows, preset_features, scored_linear, stored_linear_model
+from barwise.plans.common import BAR_OUT, clean, labelled_rows, preset_features, rows_for_models, scored_linear, stored_linear_model
 from barwise.operators.metrics import evaluate_splits
 from barwise.session import materialize, new_run_dir
 from barwise.sources.backfill import minute_number, missing_minutes
@@ -193,7 +193,8 @@ def results_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split metrics of each stored linear model written as one JSON document and read back."""
     path = f"{new_run_dir(spark, 'results_round_trip')}/results"
     models = sorted(row[0] for row in read_table(spark, data_dir, "linear_weights").select("model").distinct().collect())
-    parts = [evaluate_splits(scored_linear(spark, data_dir, name)).withColumn("experiment", F.lit(name)) for name in models]
+    base = rows_for_models(spark, data_dir, models)
+    parts = [evaluate_splits(scored_linear(spark, data_dir, name, base)).withColumn("experiment", F.lit(name)) for name in models]
     write_results(reduce(DataFrame.unionByName, parts), path)
     return read_results(spark, path)
 
