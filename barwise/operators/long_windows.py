@@ -87,6 +87,60 @@ def rolling(df: DataFrame, wanted: dict[str, Rolling], keys: Sequence[str] = ("s
     return df
 
 
+def exponential_means(df: DataFrame, wanted: dict[str, tuple[str, float]], keys: Sequence[str] = ("symbol",), pos: str = POS) -> DataFrame:
+    """``df`` with an adjusted exponential mean for each of ``wanted`` (column and span), all found together.
+
+    The rows are stored once: one pass sums up each block, another adds the running sums
+    inside a block to what the earlier blocks pass on.
+    """
+    keys = list(keys)
+    if any(span <= 1 for _, span in wanted.values()):
+        raise ValueError("an exponential mean needs a span above 1")
+    rates = [-math.log1p(-2 / (span + 1)) for _, span in wanted.values()]
+    size = max(1, min(BLOCK_ROWS, int(500 / max(rates))))
+    rows = materialize(df.withColumn("_block", F.expr(f"{pos} div {size}")))
+    j = F.col(pos) % size
+    sums, weights = {}, {}
+    for k, ((value, _), rate) in enumerate(zip(wanted.values(), rates)):
+        growth = F.exp(j * rate)
+        sums[f"_sum{k}"] = F.sum(F.col(value).cast("double") * growth)
+        weights[f"_weight{k}"] = F.sum(F.when(F.col(value).isNotNull(), growth))
+    blocks = rows.groupBy(*keys, "_block").agg(*[c.alias(name) for name, c in (sums | weights).items()])
+    fields = T.StructType([df.schema[key] for key in keys]).add("_block", "long")
+    for k in range(len(rates)):
+        fields.add(f"_start{k}", "double").add(f"_earlier{k}", "double")
+
+    def carry(table: pd.DataFrame) -> pd.DataFrame:
+        table = table.sort_values("_block")
+        found = table[[*keys, "_block"]].copy()
+        for k, rate in enumerate(rates):
+            mean, weight, passed = np.nan, 0.0, []
+            end, step = math.exp(-rate * (size - 1)), math.exp(-rate * size)
+            for block_sum, block_weight in zip(table[f"_sum{k}"], table[f"_weight{k}"]):
+                passed.append((mean, weight))
+                weight *= step
+                if not np.isnan(block_weight):
+                    total = block_sum * end + (mean * weight if weight else 0.0)
+                    weight += block_weight * end
+                    mean = total / weight
+            found[[f"_start{k}", f"_earlier{k}"]] = np.array(passed, float)
+        return found
+
+    run = Window.partitionBy(*keys, "_block").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
+    # Placed first, so that the weighted values are made after the shuffle and not sent with the rows.
+    rows = rows.repartition(*keys, "_block").select("*", *[c.over(run).alias(name) for name, c in (sums | weights).items()])
+    rows = rows.join(blocks.groupBy(*keys).applyInPandas(carry, fields), [*keys, "_block"])
+    means = []
+    for k, (out, rate) in enumerate(zip(wanted, rates)):
+        # Until the block has a value of its own, the mean of the earlier blocks stands.
+        decay, start = F.exp(-j * rate), F.col(f"_start{k}")
+        earlier = F.col(f"_earlier{k}") * F.exp(-(j + 1) * rate)
+        total = F.col(f"_sum{k}") * decay + F.when(earlier > 0, start * earlier).otherwise(0.0)
+        weight = F.col(f"_weight{k}")
+        means.append(F.when(weight.isNotNull(), total / (weight * decay + earlier)).otherwise(F.nanvl(start, F.lit(None))).alias(out))
+    return rows.select(*df.columns, *means)
+
+
 def exponential_mean(
     df: DataFrame, value: str, out: str, *, span: float | None = None, alpha: float | None = None, recursive: bool = False,
     keys: Sequence[str] = ("symbol",), pos: str = POS,
@@ -101,26 +155,23 @@ def exponential_mean(
     alpha = 2 / (span + 1) if alpha is None else alpha
     if not 0 < alpha < 1:
         raise ValueError("an exponential mean needs a span above 1 or an alpha between 0 and 1")
+    if not recursive:
+        return exponential_means(df, {out: (value, 2 / alpha - 1)}, keys, pos)
     rate = -math.log1p(-alpha)
     size = max(1, min(BLOCK_ROWS, int(500 / rate)))
     run = Window.partitionBy(*keys, "_block").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
     x, present = F.col(value).cast("double"), F.col(value).isNotNull()
     rows = df.withColumn("_block", F.expr(f"{pos} div {size}")).withColumn("_j", F.col(pos) % size)
-    decay = F.exp(-F.col("_j") * rate)
-    if recursive:
-        before = F.last(F.when(present, F.col(pos)), ignorenulls=True).over(run.rowsBetween(Window.unboundedPreceding, -1))
-        rows = rows.withColumn("_gap", F.when(present, F.col(pos) - before))
-        faded = F.exp(-F.col("_gap") * rate)
-        # The first value of a block waits for what the earlier blocks pass on.
-        rows = rows.withColumn("_kept", F.coalesce(F.ln(faded / (faded + alpha)), F.lit(0.0))).withColumn("_log", F.sum("_kept").over(run))
-        moved = F.when(F.col("_gap").isNotNull(), x * alpha / (faded + alpha) * F.exp(-F.col("_log")))
-        rows = rows.withColumn("_sum", F.coalesce(F.sum(moved).over(run), F.lit(0.0)))
-        rows = rows.withColumn("_first", F.first(F.when(present, x), ignorenulls=True).over(run))
-        at = F.when(present, F.col(pos))
-        state = [F.min(at).alias("first_at"), F.max(at).alias("last_at"), F.min_by(x, at).alias("first"), F.max_by("_log", pos).alias("log"), F.max_by("_sum", pos).alias("sum")]
-    else:
-        rows = rows.withColumn("_sum", F.sum(x / decay).over(run)).withColumn("_weight", F.sum(F.when(present, 1 / decay)).over(run))
-        state = [F.max_by("_sum", pos).alias("sum"), F.max_by("_weight", pos).alias("weight")]
+    before = F.last(F.when(present, F.col(pos)), ignorenulls=True).over(run.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_gap", F.when(present, F.col(pos) - before))
+    faded = F.exp(-F.col("_gap") * rate)
+    # The first value of a block waits for what the earlier blocks pass on.
+    rows = rows.withColumn("_kept", F.coalesce(F.ln(faded / (faded + alpha)), F.lit(0.0))).withColumn("_log", F.sum("_kept").over(run))
+    moved = F.when(F.col("_gap").isNotNull(), x * alpha / (faded + alpha) * F.exp(-F.col("_log")))
+    rows = rows.withColumn("_sum", F.coalesce(F.sum(moved).over(run), F.lit(0.0)))
+    rows = rows.withColumn("_first", F.first(F.when(present, x), ignorenulls=True).over(run))
+    at = F.when(present, F.col(pos))
+    state = [F.min(at).alias("first_at"), F.max(at).alias("last_at"), F.min_by(x, at).alias("first"), F.max_by("_log", pos).alias("log"), F.max_by("_sum", pos).alias("sum")]
     rows = materialize(rows)
     blocks = rows.groupBy(*keys, "_block").agg(*state)
     names = ["_start", "_earlier"]
@@ -131,37 +182,20 @@ def exponential_mean(
     def carry(table: pd.DataFrame) -> pd.DataFrame:
         table = table.sort_values("_block")
         found = []
-        if recursive:
-            mean, last = np.nan, np.nan
-            for row in table.itertuples(index=False):
-                start = row.first
-                if not np.isnan(mean) and not np.isnan(row.first):
-                    left = math.exp(-rate * (row.first_at - last))
-                    start = (left * mean + alpha * row.first) / (left + alpha)
-                found.append((start, mean))
-                if not np.isnan(row.first):
-                    mean, last = math.exp(row.log) * (start + row.sum), row.last_at
-        else:
-            mean, weight = np.nan, 0.0
-            end, step = math.exp(-rate * (size - 1)), math.exp(-rate * size)
-            for row in table.itertuples(index=False):
-                found.append((mean, weight))
-                weight *= step
-                if not np.isnan(row.weight):
-                    total = row.sum * end + (mean * weight if weight else 0.0)
-                    weight += row.weight * end
-                    mean = total / weight
+        mean, last = np.nan, np.nan
+        for row in table.itertuples(index=False):
+            start = row.first
+            if not np.isnan(mean) and not np.isnan(row.first):
+                left = math.exp(-rate * (row.first_at - last))
+                start = (left * mean + alpha * row.first) / (left + alpha)
+            found.append((start, mean))
+            if not np.isnan(row.first):
+                mean, last = math.exp(row.log) * (start + row.sum), row.last_at
         return table[[*keys, "_block"]].assign(**dict(zip(names, np.array(found, float).T)))
 
     carried = blocks.groupBy(*keys).applyInPandas(carry, fields)
     rows = rows.join(carried, [*keys, "_block"])
-    if recursive:
-        # NaN marks a state that no value has reached yet.
-        here = F.exp("_log") * (F.col("_start") + F.col("_sum"))
-        mean = F.nanvl(F.when(F.col("_first").isNotNull(), here).otherwise(F.col("_earlier")), F.lit(None))
-    else:
-        # Until the block has a value of its own, the mean of the earlier blocks stands.
-        earlier = F.col("_earlier") * F.exp(-(F.col("_j") + 1) * rate)
-        total = F.col("_sum") * decay + F.when(earlier > 0, F.col("_start") * earlier).otherwise(0.0)
-        mean = F.when(F.col("_weight").isNotNull(), total / (F.col("_weight") * decay + earlier)).otherwise(F.nanvl("_start", F.lit(None)))
+    # NaN marks a state that no value has reached yet.
+    here = F.exp("_log") * (F.col("_start") + F.col("_sum"))
+    mean = F.nanvl(F.when(F.col("_first").isNotNull(), here).otherwise(F.col("_earlier")), F.lit(None))
     return rows.select(*df.columns, mean.alias(out))

@@ -12,14 +12,14 @@ from barwise.operators.asof import last_before
 from barwise.operators.backtest import daily_balances
 from barwise.operators.features import FEATURE_NAMES
 from barwise.operators.labels import chronological_split, forward_direction, forward_return, lead_values
-from barwise.operators.long_windows import Rolling, exponential_mean
+from barwise.operators.long_windows import Rolling, exponential_means
 from barwise.operators.metrics import evaluate, evaluate_splits, exact_median
 from barwise.operators.models import weighted_sum
 from barwise.operators.moments import merged, moments, solve
 from barwise.operators.own_features import Earlier, Formula, OwnFeatures
-from barwise.operators.series import row_index, store_indexed
+from barwise.operators.series import store_indexed
 from barwise.operators.walk_forward import models_by_day
-from barwise.plans.common import indexed_bars, indexed_complete_rows, labelled_rows, preset_features, scored_linear
+from barwise.plans.common import clean, indexed_bars, indexed_complete_rows, labelled_rows, preset_features, scored_linear
 from barwise.session import materialize
 from barwise.sources.trades import read_trades
 
@@ -35,12 +35,16 @@ def with_outcomes(rows: DataFrame, horizon: int, known: bool = False) -> DataFra
     return lead_values(rows, "date_time", [horizon], pos="u", prefix="_at_").withColumn("known", F.to_date(f"_at_{horizon}")).drop(f"_at_{horizon}")
 
 
-def split_by_time(rows: DataFrame, ratio: float = 0.6) -> DataFrame:
-    """``chronological_split`` of rows without positions: only their times are numbered, and each symbol's first test time splits its rows."""
+def first_test_times(rows: DataFrame, ratio: float = 0.6) -> DataFrame:
+    """The time ``_start`` of each symbol's first test row; only the times of ``rows`` are numbered for it."""
     times = store_indexed(rows.select("symbol", "date_time"), out="u")
     times = chronological_split(times, ratio, sizes=F.col("u_rows"))
-    starts = materialize(times.groupBy("symbol").agg(F.min(F.when(F.col("split") == "test", F.col("date_time"))).alias("_start")))
-    return rows.join(starts, "symbol").withColumn("split", F.when(F.col("date_time") >= F.col("_start"), "test").otherwise("train")).drop("_start")
+    return materialize(times.groupBy("symbol").agg(F.min(F.when(F.col("split") == "test", F.col("date_time"))).alias("_start")))
+
+
+def split_by_time(rows: DataFrame, ratio: float = 0.6) -> DataFrame:
+    """``chronological_split`` of rows without positions, by each symbol's first test time."""
+    return rows.join(first_test_times(rows, ratio), "symbol").withColumn("split", F.when(F.col("date_time") >= F.col("_start"), "test").otherwise("train")).drop("_start")
 
 
 def walk_forward_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,23 +202,25 @@ def tune_crossover_spans(
 
     The spans with the most right signals less wrong ones on a symbol's earlier bars are its best.
     """
-    bars = materialize(forward_direction(indexed_bars(spark, data_dir, traded_only=False), (HORIZON,), prefix="way_").withColumnRenamed(f"way_{HORIZON}", "way"))
-    split = chronological_split(row_index(bars.where("way is not null"), out="u"), 0.6).select("symbol", "t", "split")
-    rows = bars.join(split, ["symbol", "t"], "left").select("symbol", "t", "close", "way", "split")
-    for span in sorted({*fast, *slow}):
-        rows = exponential_mean(rows, "close", f"mean_{span}", span=span)
-    lines = [F.struct(F.lit(a).alias("fast_span"), F.lit(b).alias("slow_span"), (F.col(f"mean_{a}") - F.col(f"mean_{b}")).alias("line")) for a in fast for b in slow if a < b]
-    rows = rows.select("symbol", "t", "close", "way", "split", F.inline(F.array(*lines)))
-    keys = ["symbol", "fast_span", "slow_span"]
-    for span in signal:
-        rows = exponential_mean(rows, "line", f"signal_{span}", span=span, keys=keys)
-    side = lambda gap: F.when(F.abs(gap) < 1e-12 * F.abs("close"), 0.0).otherwise(F.signum(gap))
-    rows = materialize(rows.select(*keys, "t", "way", "split", F.array(*[side(F.col("line") - F.col(f"signal_{span}")) for span in signal]).alias("sides")))
-    before = rows.select(*keys, (F.col("t") + 1).alias("t"), F.col("sides").alias("before"))
-    turns = rows.where("split is not null").join(before, [*keys, "t"], "left")
+    bars = store_indexed(clean(spark, data_dir, traded_only=False), later={"close": [HORIZON]})
+    bars = forward_direction(bars, (HORIZON,), prefix="way_").withColumnRenamed(f"way_{HORIZON}", "way")
+    split = F.when(F.col("way").isNotNull(), F.when(F.col("date_time") >= F.col("_start"), "test").otherwise("train"))
+    rows = bars.join(first_test_times(bars.where("way is not null")), "symbol").select("symbol", "t", "close", "way", split.alias("split"))
+    # One column for each pair of spans and not one row: the bars are shuffled once for all means and once for all signals.
+    rows = exponential_means(rows, {f"mean_{span}": ("close", span) for span in sorted({*fast, *slow})})
+    pairs = [(a, b) for a in fast for b in slow if a < b]
+    rows = rows.select("symbol", "t", "close", "way", "split", *[(F.col(f"mean_{a}") - F.col(f"mean_{b}")).alias(f"line_{a}_{b}") for a, b in pairs])
+    triples = [(a, b, span) for a, b in pairs for span in signal]
+    rows = exponential_means(rows, {f"signal_{a}_{b}_{span}": (f"line_{a}_{b}", span) for a, b, span in triples})
+    side = lambda gap: F.when(F.abs(gap) < 1e-12 * F.abs("close"), 0.0).otherwise(F.signum(gap)).cast("tinyint")
+    sides = F.array(*[side(F.col(f"line_{a}_{b}") - F.col(f"signal_{a}_{b}_{span}")) for a, b, span in triples])
+    rows = materialize(rows.select("symbol", "t", "way", "split", sides.alias("sides")))
+    before = rows.select("symbol", (F.col("t") + 1).alias("t"), F.col("sides").alias("before"))
+    turns = rows.where("split is not null").join(before, ["symbol", "t"], "left")
     turn = lambda k: F.when(F.col("t") < 2, 0.0).otherwise(F.signum(F.col("sides")[k] - F.col("before")[k]))
-    turns = turns.select(*keys, "way", "split", F.inline(F.array(*[F.struct(F.lit(span).alias("signal_span"), turn(k).alias("turn")) for k, span in enumerate(signal)])))
-    keys = [*keys, "signal_span"]
+    spans = [F.struct(F.lit(a).alias("fast_span"), F.lit(b).alias("slow_span"), F.lit(span).alias("signal_span"), turn(k).alias("turn")) for k, (a, b, span) in enumerate(triples)]
+    turns = turns.select("symbol", "way", "split", F.inline(F.array(*spans)))
+    keys = ["symbol", "fast_span", "slow_span", "signal_span"]
     counts = []
     for part in ("train", "test"):
         fired = (F.col("split") == part) & (F.col("turn") != 0)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 import serial
@@ -13,6 +15,7 @@ from conftest import assert_close_lists
 from barwise.operators import long_windows
 from barwise.operators.long_windows import Rolling, exponential_mean, rolling
 from barwise.operators.own_features import Earlier, Exponential, Formula, OwnFeatures
+from barwise.session import materialize
 
 STATS = {"mean": serial._mean, "sum": sum, "min": min, "max": max, "std": serial._std}
 
@@ -92,3 +95,15 @@ def test_wrong_definitions_are_refused():
     for name in ("a", "rsi", "close"):
         with pytest.raises(ValueError, match="already"):
             own.register(name, Earlier("close", 1))
+
+
+def test_many_means_share_one_stored_table(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(long_windows, "materialize", lambda df: stored.append(df.columns) or materialize(df))
+    monkeypatch.setattr(long_windows, "BLOCK_ROWS", 64)
+    values = pd.DataFrame({"symbol": "AAA", "t": range(300), "x": [None if k % 7 == 3 or 100 < k < 240 else float(k * k % 31) for k in range(300)]})
+    df = spark.createDataFrame(values.astype(object).where(values.notna(), None), "symbol string, t long, x double")
+    found = long_windows.exponential_means(df, {"short": ("x", 3), "long": ("x", 500)}).orderBy("t").toPandas()
+    for name, span in (("short", 3), ("long", 500)):
+        np.testing.assert_allclose(found[name], values["x"].ewm(span=span).mean(), rtol=1e-9)
+    assert stored == [["symbol", "t", "x", "_block"]]
