@@ -75,15 +75,21 @@ def rolling(df: DataFrame, wanted: dict[str, Rolling], keys: Sequence[str] = ("s
         if rows < 1 or any(r.statistic not in STATISTICS for r in asked.values()):
             raise ValueError(f"windows need at least one row and one of these statistics: {', '.join(STATISTICS)}")
         columns = sorted({r.of for r in asked.values()})
-        cut = df.withColumn("_chunk", F.expr(f"{pos} div {rows}"))
-        chunk = Window.partitionBy(*keys, "_chunk")
-        back = [_summary(c, chunk.orderBy(F.desc(pos))).alias(f"_b{k}") for k, c in enumerate(columns)]
-        # The back of a chunk from position s on belongs to the window that ends at s + rows - 1, in the next chunk.
-        ends = cut.select(*keys, F.col(pos), *back).where(F.col(pos) % rows != 0).withColumn(pos, F.col(pos) + rows - 1)
-        front = cut.select("*", *[_summary(c, chunk.orderBy(pos)).alias(f"_f{k}") for k, c in enumerate(columns)])
-        both = front.join(ends, [*keys, pos], "left")
+        i, own = F.col(pos) % rows, F.col("_copy") == 0
+        # Each chunk gets a copy of the one before it, of which only the values asked for are sent.
+        copies = F.when(i > 0, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+        placed = df.withColumn("_copy", F.explode(copies)).withColumn("_chunk", F.expr(f"{pos} div {rows}") + F.col("_copy"))
+        placed = placed.select(
+            *[F.col(f"`{c}`") if c in (*keys, pos, *columns) else F.when(own, F.col(f"`{c}`")).alias(c) for c in df.columns], "_copy", "_chunk"
+        ).repartition(*keys, "_chunk")
+        # Copies are summed up from the back of their chunk, a chunk's own rows from its front.
+        run = Window.partitionBy(*keys, "_chunk", "_copy").orderBy(F.when(own, F.col(pos)).otherwise(-F.col(pos)))
+        summed = placed.select("*", *[_summary(c, run).alias(f"_f{k}") for k, c in enumerate(columns)])
+        # The window starts in the copied chunk, except for the last row of a chunk.
+        start = Window.partitionBy(*keys, "_chunk").orderBy(pos)
+        both = summed.select("*", *[F.when(i < rows - 1, F.lag(f"_f{k}", rows - 1).over(start)).alias(f"_b{k}") for k in range(len(columns))]).where(own)
         found = {out: _statistic(r.statistic, rows, F.col(f"_f{columns.index(r.of)}"), F.col(f"_b{columns.index(r.of)}")) for out, r in asked.items()}
-        df = both.select(*df.columns, *[c.alias(out) for out, c in found.items()])
+        df = both.select(*[F.col(f"`{c}`") for c in df.columns], *[c.alias(out) for out, c in found.items()])
     return df
 
 

@@ -151,11 +151,11 @@ def long_window_experiment(spark: SparkSession, data_dir: str, rows_back: int =
     }.items():
         own.register(name, definition)
     longer = [f.replace("60m_", "day_") for f in features if f.startswith("60m_")]
-    bars = indexed_bars(spark, data_dir)
-    added = own.add_to(bars, longer).select("symbol", "date_time", *longer)
-    base = indexed_complete_rows(spark, data_dir, features, {"close": [HORIZON]}, bars)
-    rows = with_outcomes(base, HORIZON).select("symbol", "date_time", "label", *features).join(added.na.drop(subset=longer), ["symbol", "date_time"])
-    rows = split_by_time(materialize(rows))
+    # The long features go through the feature pass as columns of the bars, so that no table is joined to them.
+    bars = own.add_to(indexed_bars(spark, data_dir).withColumn("place", F.col("t")), longer).withColumnRenamed("place", "t")
+    base = indexed_complete_rows(spark, data_dir, [*features, *longer], {"close": [HORIZON]}, bars)
+    rows = with_outcomes(base, HORIZON).select("symbol", "date_time", "label", *features, *longer).na.drop(subset=longer)
+    rows = split_by_time(rows)
     columns = ["label", *features, *longer]
     found = materialize(moments(rows.where("split = 'train'"), columns, ["symbol"]))
     base = solve(found, ["symbol"], used=range(len(features) + 1))

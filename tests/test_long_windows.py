@@ -107,3 +107,9 @@ def test_many_means_share_one_stored_table(spark, monkeypatch):
     for name, span in (("short", 3), ("long", 500)):
         np.testing.assert_allclose(found[name], values["x"].ewm(span=span).mean(), rtol=1e-9)
     assert stored == [["symbol", "t", "x", "_block"]]
+
+
+def test_long_windows_shuffle_rows_once(series):
+    rows = series[1].withColumn("y", series[1]["x"] * 2).localCheckpoint()
+    found = rolling(rows, {"mean": Rolling("mean", "x", 1440), "top": Rolling("max", "y", 1440)})
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
