@@ -15,6 +15,7 @@ from barwise.operators.models import (
     coefficients_wide,
     fit_dense_network,
     fit_ols,
+    pack_rows,
     score_with_coefficients,
 )
 from barwise.plans import ingest
@@ -123,3 +124,12 @@ def test_matrix_is_replaced_only_by_force(spark, small_dir):
     kept = ingest.write_training_matrix(spark, small_dir, path)
     assert kept.count() == 1
     assert ingest.write_training_matrix(spark, small_dir, path, force=True).count() > 100
+
+
+def test_packed_rows_hold_every_training_row(spark):
+    data = spark.range(25_000).selectExpr("id as _h", "cast(id as double) as _y", "cast(id as double) as a", "id * 2.0D as b")
+    packed = pack_rows(data, ["a", "b"], np.array([1.0, 0.0]), np.array([1.0, 2.0])).collect()
+    h, y, x = (np.concatenate([np.frombuffer(r[c], kind) for r in packed]) for c, kind in (("h", np.uint64), ("y", float), ("x", float)))
+    assert len(packed) < 100
+    assert sorted(h) == list(range(25_000))
+    np.testing.assert_array_equal(x.reshape(-1, 2), np.stack([y - 1, y], axis=1))
