@@ -143,8 +143,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     kind as a place in ``KINDS``. The value of a term is what replaces it.
     """
     text = F.coalesce("text", F.lit(""))
-    based = materialize(docs.select("doc_id", base_spans(text).alias("base")))
-    holding = materialize(docs.select("doc_id", text.alias("text")).join(based.where(F.size("base") > 0), "doc_id"))
+    # Texts that hold direct identifiers are stored next to these, so that no text has to be joined to them.
+    based = docs.select("doc_id", text.alias("text"), base_spans(text).alias("base"))
+    based = materialize(based.withColumn("text", F.when(F.size("base") > 0, F.col("text"))))
+    holding = based.where(F.col("text").isNotNull())
+    based = based.drop("text")
     holding = holding.withColumn("values", F.array_distinct(F.transform("base", lambda s: s["value"])))
     telling = small(revealing_terms(docs, holding))
     marked = values_with_terms(holding, small(telling.select("value").distinct()), "doc_id").join(telling, ["value", "term"])

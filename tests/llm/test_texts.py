@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwise.llm import cotraining, languages, mixing, revisits, sanitising, templates, token_counts
+from barwise.session import materialize
 
 DOCS = "doc_id long, text string, lang string, source string, size int"
 
@@ -94,6 +95,16 @@ def test_personal_data_spans_match_plain_patterns(spark):
     assert clean[1] is None and clean[7] == "[IP]" and clean[3] == texts[3] and "@" not in clean[4]
 
 
+def test_texts_with_personal_data_are_stored_without_a_join(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(sanitising, "materialize", lambda df: stored.append(df) or materialize(df))
+    # An invented address.
+    sanitising.find_personal_data(spark.createDataFrame([(1, "write to z@mail.example"), (2, "nothing here")], "doc_id long, text string"))
+    first = next(df for df in stored if "text" in df.columns)
+    assert "Join" not in first._jdf.queryExecution().executedPlan().toString()
+    assert {r["doc_id"]: r["text"] for r in first.collect()} == {1: "write to z@mail.example", 2: None}
+
+
 def test_terms_that_give_a_value_away_are_masked(spark):
     # An invented person whose name always stands by the same invented address.
     pick = random.Random(1)
