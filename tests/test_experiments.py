@@ -7,6 +7,7 @@ import os
 import numpy as np
 
 from barwise.operators.models import DenseNetwork, _flatten, _init_layers, _unflatten
+from barwise.plans import experiments
 from barwise.plans.experiments import experiment_configs, run_experiments
 from barwise.sources.tables import read_table
 
@@ -45,3 +46,10 @@ def test_deep_networks_score_by_a_short_expression(spark):
     scored = net.transform(spark.createDataFrame(x.tolist(), names))
     assert len(str(net.prediction())) < 10_000
     np.testing.assert_allclose([r["prediction"] for r in scored.collect()], expected[:, 0], rtol=1e-9)
+
+
+def test_rows_are_not_shuffled_to_mark_the_validation_tail(spark):
+    rows = spark.createDataFrame([(s, u, "train" if u < 20 else "test") for s in "ab" for u in range(30)], "symbol string, u long, split string")
+    found = experiments._with_validation_tail(rows)
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["symbol"], r["u"]) for r in found.where("_valid").collect()) == [("a", 18), ("a", 19), ("b", 18), ("b", 19)]
